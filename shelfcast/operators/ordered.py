@@ -93,3 +93,32 @@ def _fill_pass(df: DataFrame, columns: Sequence[str], pos_col: str, forward: boo
     filled = filled.join(carry, BLOCK, "left")
     return (filled.withColumns({c: F.coalesce(F.col(c), F.col(f"_carry_{c}")) for c in columns})
             .drop(*[f"_carry_{c}" for c in columns]))
+
+
+def grouped_running_sums(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
+                         weight_cols: Sequence[str], buckets: int | None = None) -> DataFrame:
+    """Inclusive running sums of ``weight_cols`` within each group, in ``order_cols`` order.
+
+    Meant for few groups with many rows each (a column's distinct values, for
+    example).  Rows are range-partitioned on (group, order); each bucket's
+    per-group totals form a table of at most ``buckets`` x groups rows, whose
+    prefix sums are the offsets added to the running sums inside each bucket.
+    Adds ``_cum_{w}`` for every weight column.
+    """
+    spark = df.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = list(group_cols) + list(order_cols)
+    ranged = (df.repartitionByRange(buckets, *keys)
+              .withColumn("_bucket", F.spark_partition_id()))
+    ranged = reliable_checkpoint(ranged)
+    totals = ranged.groupBy("_bucket", *group_cols).agg(*[F.sum(w).alias(f"_tot_{w}") for w in weight_cols])
+    before = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_bucket", *group_cols,
+                            *[F.coalesce(F.sum(f"_tot_{w}").over(before), F.lit(0)).alias(f"_off_{w}")
+                              for w in weight_cols])
+    within = (Window.partitionBy("_bucket", *group_cols).orderBy(*order_cols)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    out = ranged.withColumns({f"_run_{w}": F.sum(w).over(within) for w in weight_cols})
+    out = out.join(F.broadcast(offsets), ["_bucket", *group_cols])
+    out = out.withColumns({f"_cum_{w}": F.col(f"_off_{w}") + F.col(f"_run_{w}") for w in weight_cols})
+    return out.drop("_bucket", *[f"_off_{w}" for w in weight_cols], *[f"_run_{w}" for w in weight_cols])
