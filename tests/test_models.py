@@ -106,3 +106,28 @@ def test_preprocessor_round_trip(spark, prepared_small, tmp_path):
     pre.save(str(tmp_path / "pre"))
     again = prep.Preprocessor.load(spark, str(tmp_path / "pre")).transform(frame)
     assert again.exceptAll(matrices).count() == 0
+
+
+def test_history_features_match_windows(spark):
+    from shelfcast.models.forecast import history_features
+    df = spark.createDataFrame([([10.0, 20.0, 40.0, 30.0, 100.0],)], "hist array<double>")
+    r = df.select(*[c.alias(n) for n, c in history_features(F.col("hist"), "x").items()]).first()
+    assert r["x_lag_1"] == 100.0 and r["x_lag_3"] == 40.0 and r["x_lag_7"] is None
+    assert abs(r["x_rolling_3_mean"] - 170 / 3) < 1e-9 and r["x_rolling_3_median"] == 40.0
+    assert abs(r["x_rolling_3_std"] - 37.859388972001824) < 1e-9
+    assert r["x_rolling_6_median"] == 30.0 and r["x_rolling_6_min"] == 10.0
+
+
+def test_recursive_forecast_shape(spark, prepared_small, root_small):
+    from shelfcast.models.forecast import recursive_forecast
+    _, pre, matrices = prepared_small
+    vec = boosting.with_vectors(matrices)
+    model, _, _ = boosting.fit_early_stopping(vec.where("split = 'train'"), vec.where("split = 'validation'"),
+                                              boosting.BoostParams(n_trees=10, max_depth=3, patience=3),
+                                              first_fit=10)
+    sd = store_day(spark, root_small)
+    out = recursive_forecast(sd, model, pre, horizon=3).collect()
+    stores = sd.select("store_id").distinct().count()
+    assert len(out) == 3 * stores
+    assert all(r["forecast"] is not None and not math.isnan(r["forecast"]) for r in out)
+    assert {r["step"] for r in out} == {1, 2, 3}
