@@ -114,13 +114,22 @@ def approx_outlier_bounds(df: DataFrame, columns: Sequence[str] | None = None, a
 
 
 def moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column: mean, sample deviation, min and max of its non-null values (one pass)."""
+    """One row per column: mean, sample deviation, min and max of its non-null values.
+
+    Moments are taken of the values minus the column minimum (a one-row table
+    from a first pass, broadcast), so large offsets such as 13-digit ids do
+    not cost precision: the deviation is shift-invariant and the mean is the
+    minimum plus the mean shift.
+    """
+    refs = df.agg(*[F.min(c).alias(f"{c}__ref") for c in columns])
+    shifted = df.crossJoin(F.broadcast(refs))
     aggs = []
     for c in columns:
-        x = F.col(c).cast("double")
-        aggs += [F.avg(x).alias(f"{c}__mean"), F.stddev_samp(x).alias(f"{c}__std"),
-                 F.min(x).alias(f"{c}__min"), F.max(x).alias(f"{c}__max")]
-    wide = df.agg(*aggs)
+        d = (F.col(c) - F.col(f"{c}__ref")).cast("double")
+        aggs += [(F.first(F.col(f"{c}__ref").cast("double"), ignorenulls=True) + F.avg(d)).alias(f"{c}__mean"),
+                 F.stddev_samp(d).alias(f"{c}__std"),
+                 F.min(F.col(c).cast("double")).alias(f"{c}__min"), F.max(F.col(c).cast("double")).alias(f"{c}__max")]
+    wide = shifted.agg(*aggs)
     rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__mean").alias("mean"),
                      F.col(f"{c}__std").alias("std"), F.col(f"{c}__min").alias("min"),
                      F.col(f"{c}__max").alias("max")) for c in columns]

@@ -7,8 +7,13 @@ can be checked against an independent engine over the same files.
 from shelfcast.functions.calendar import FIXED_HOLIDAYS, WEEKDAY_HOLIDAYS
 
 
+def is_nan(col: str) -> str:
+    """NaN test that DuckDB cannot fold away using Parquet min/max statistics (which leave NaN out)."""
+    return f"isnan(CAST(CAST({col} AS VARCHAR) AS DOUBLE))"
+
+
 def clean(col: str) -> str:
-    return f"CASE WHEN isnan({col}) THEN NULL ELSE {col} END"
+    return f"CASE WHEN {is_nan(col)} THEN NULL ELSE {col} END"
 
 
 def holiday_predicate(d: str) -> str:
@@ -75,7 +80,7 @@ def first_promotion_sql(keys: str) -> str:
   WITH k AS ({keys}),
   c AS (SELECT p.date, p.product_id, p.discount_percent AS d, r.rule_id
         FROM promotions p LEFT JOIN promotion_rules r ON r.name = p.promotion_type
-        WHERE p.discount_percent IS NOT NULL AND NOT isnan(p.discount_percent)),
+        WHERE p.discount_percent IS NOT NULL AND NOT {is_nan('p.discount_percent')}),
   b AS (SELECT date, product_id, d,
                row_number() OVER (PARTITION BY date, product_id ORDER BY rule_id IS NULL, rule_id, d DESC) AS rn
         FROM c)

@@ -77,15 +77,17 @@ IQR_OUTLIERS_SQL = f"WITH s AS ({CLEAN_SALES})\n" + _union([_iqr_part(c) for c i
 
 # Mean, deviation, extremes and IQR outliers of the numeric sales columns.
 NUMERIC_PROFILE_SQL = f"WITH s AS ({CLEAN_SALES}), q AS ({_union([_iqr_part(c) for c in SALES_NUMERIC])})\n" + _union([
-    f"SELECT '{c}' AS column_name, avg({c}::DOUBLE) AS mean, stddev_samp({c}::DOUBLE) AS std, min({c})::DOUBLE AS min, "
-    f"max({c})::DOUBLE AS max, (SELECT outliers FROM q WHERE column_name = '{c}') AS outliers FROM s"
+    f"SELECT '{c}' AS column_name, min({c})::DOUBLE + avg(({c} - r)::DOUBLE) AS mean, "
+    f"stddev_samp(({c} - r)::DOUBLE) AS std, min({c})::DOUBLE AS min, max({c})::DOUBLE AS max, "
+    f"(SELECT outliers FROM q WHERE column_name = '{c}') AS outliers FROM s, (SELECT min({c}) AS r FROM s)"
     for c in SALES_NUMERIC])
 
 # Values more than three sample deviations from the mean.
 ZSCORE_OUTLIERS_SQL = f"WITH s AS ({CLEAN_SALES})\n" + _union([
     f"""SELECT '{c}' AS column_name, m AS mean, sd AS std,
   (CASE WHEN sd IS NULL OR sd = 0 THEN 0 ELSE (SELECT count(*) FROM s WHERE abs({c} - m) / sd > 3) END)::BIGINT AS outliers
-FROM (SELECT avg({c}::DOUBLE) AS m, stddev_samp({c}::DOUBLE) AS sd FROM s)""" for c in SALES_NUMERIC])
+FROM (SELECT min({c})::DOUBLE + avg(({c} - r)::DOUBLE) AS m, stddev_samp(({c} - r)::DOUBLE) AS sd
+      FROM s, (SELECT min({c}) AS r FROM s))""" for c in SALES_NUMERIC])
 
 # Violated bounds of store-day sales.
 RANGE_ISSUES_SQL = f"""

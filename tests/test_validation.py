@@ -66,7 +66,7 @@ def test_approx_bounds_rank_error(spark, root_mid):
         for p, q in ((0.25, r["q1"]), (0.75, r["q3"])):
             below, at_or_below, n = con.execute(
                 f"SELECT count_if({c} < {q}), count_if({c} <= {q}), count({c}) FROM store_sales "
-                f"WHERE NOT isnan({c}::DOUBLE)").fetchall()[0]
+                f"WHERE NOT isnan(CAST(CAST({c} AS VARCHAR) AS DOUBLE))").fetchall()[0]
             assert below / n <= p + 0.01 and at_or_below / n >= p - 0.01
 
 
