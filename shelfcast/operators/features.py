@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import cyclical_feature_columns, date_feature_columns, period_feature_columns
 from shelfcast.operators import ordered, series
+from shelfcast.session import reliable_checkpoint
 
 FEATURE_DATE_PARTS = ("year", "month", "quarter", "dayofweek", "is_weekend")
 CYCLICAL_COLUMNS = ("month_sin", "month_cos", "day_sin", "day_cos", "dayofweek_sin", "dayofweek_cos")
@@ -30,6 +31,21 @@ def _calendar_columns(date_col: str) -> tuple[dict, dict]:
     return date_feature_columns(date_col, FEATURE_DATE_PARTS), cyclical_feature_columns(date_col)
 
 
+def _mean_fill_source(df: DataFrame, date_col: str) -> DataFrame:
+    """The input with the window-free derived columns: the table whose column means fill numeric gaps.
+
+    Means are taken here rather than on the windowed table so the windows are
+    computed once; window outputs are filled from the series, not from means.
+    """
+    dates, cyclic = _calendar_columns(date_col)
+    return df.withColumns(dates).withColumns(cyclic)
+
+
+def _fill_means(out: DataFrame, source: DataFrame, exclude: Sequence[str]) -> DataFrame:
+    others = [c for c in series.numeric_columns(source) if c not in set(exclude)]
+    return series.fill_with_means(out, others, reference=source.select(*others))
+
+
 def create_all_features(df: DataFrame, target: str = "sales", date_col: str = "date",
                         group_cols: Sequence[str] = ("store_id",), include_current: bool = True,
                         backward_fill: bool = True, mean_fill: bool = True) -> DataFrame:
@@ -48,8 +64,7 @@ def create_all_features(df: DataFrame, target: str = "sales", date_col: str = "d
     filled_names = list(windowed)
     out = series.fill_forward_backward(out, filled_names, list(group_cols), [date_col], backward=backward_fill)
     if mean_fill:
-        others = series.numeric_columns(out, exclude=filled_names)
-        out = series.fill_with_means(out, others)
+        out = _fill_means(out, _mean_fill_source(df, date_col), filled_names)
     return out.select(*base_cols, *added_feature_names(target))
 
 
@@ -69,12 +84,12 @@ def create_all_features_ordered(df: DataFrame, target: str = "sales", date_col:
     def build(w):
         return {**series.lag_columns(target, w), **series.rolling_columns(target, w)}
 
-    out = ordered.block_window_features(positioned, build, lookback, block_rows)
+    out = reliable_checkpoint(ordered.block_window_features(positioned, build, lookback, block_rows))
     out = out.withColumns(dates).withColumns(cyclic)
     filled_names = lag_rolling_names(target)
     out = ordered.ordered_fill(out, filled_names, block_rows)
-    others = series.numeric_columns(out, exclude=filled_names + [ordered.POS, ordered.BLOCK])
-    out = series.fill_with_means(out, others)
+    source = _mean_fill_source(positioned.select(*base_cols), date_col)
+    out = _fill_means(out, source, filled_names)
     return out.select(*base_cols, *added_feature_names(target))
 
 

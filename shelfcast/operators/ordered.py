@@ -77,7 +77,7 @@ def ordered_fill(df: DataFrame, columns: Sequence[str], block_rows: int, backwar
     out = with_blocks(df, block_rows, pos_col) if BLOCK not in df.columns else df
     out = _fill_pass(out, columns, pos_col, forward=True)
     if backward:
-        out = _fill_pass(out, columns, pos_col, forward=False)
+        out = _fill_pass(reliable_checkpoint(out), columns, pos_col, forward=False)
     return out
 
 

@@ -136,23 +136,32 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
 
 
 def add_ewm_features(df: DataFrame, target: str, group_cols: Sequence[str], order_col: str,
-                     spans: Sequence[int] = EWM_SPANS, prefix: str | None = None) -> DataFrame:
+                     spans: Sequence[int] = EWM_SPANS, prefix: str | None = None,
+                     rows_per_group: int = 500_000) -> DataFrame:
     """``{t}_ewm_{s}``: e = x on the first row, then e = (1-a)*e_prev + a*x with a = 2/(s+1).
 
-    The recursion has no window-function form, so each series goes through
-    one grouped pandas call (Arrow batches, vectorised per series).  A series
-    is bounded by the calendar, so no group grows with the data volume.
+    The recursion has no window-function form, so series are hashed into
+    buckets of about ``rows_per_group`` rows (the bucket count follows the row
+    count, so a bucket stays bounded as data grows) and each bucket goes
+    through one grouped pandas call whose exponential mean runs over all its
+    series in compiled code.  A series never spans two buckets.
     """
     prefix = prefix or target
     names = [f"{prefix}_ewm_{s}" for s in spans]
+    keys = list(group_cols)
     schema = StructType(df.schema.fields + [StructField(n, DoubleType(), True) for n in names])
     cols = df.columns
+    buckets = max(1, -(-df.count() // rows_per_group))
 
-    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order_col, kind="mergesort")
-        x = pdf[target].astype("float64")
+    def per_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(keys + [order_col], kind="mergesort").reset_index(drop=True)
+        values = pdf[keys].copy()
+        values["_x"] = pdf[target].astype("float64")
+        grouped = values.groupby(keys, sort=False, dropna=False)["_x"]
         for s, n in zip(spans, names):
-            pdf[n] = x.ewm(span=s, adjust=False).mean()
+            ewm = grouped.ewm(span=s, adjust=False).mean()
+            pdf[n] = ewm.reset_index(level=list(range(len(keys))), drop=True).sort_index().to_numpy()
         return pdf[cols + names]
 
-    return df.groupBy(*group_cols).applyInPandas(per_series, schema=schema)
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
+    return df.groupBy(bucket.alias("_ewm_bucket")).applyInPandas(per_bucket, schema=schema)

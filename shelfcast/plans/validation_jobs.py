@@ -12,7 +12,7 @@ from shelfcast.operators import reports, split, validation
 from shelfcast.plans.common import TRAINING_CUTOFF, store_day
 from shelfcast.plans.sql_snippets import CLEAN_SALES
 from shelfcast.plans.tables import STORE_DAY_TABLE_SQL
-from shelfcast.session import output_root
+from shelfcast.session import output_root, reliable_checkpoint
 from shelfcast.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -259,15 +259,20 @@ def schema_check(spark: SparkSession, root: str) -> DataFrame:
     return validation.schema_check(store_day(spark, root), MODEL_REQUIRED, MODEL_TYPES)
 
 
+def _checked_store_day(spark: SparkSession, root: str) -> DataFrame:
+    """The store-day table, materialised once for checks that read it in several passes."""
+    return reliable_checkpoint(store_day(spark, root))
+
+
 def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Quality report of the store-day table as one long table."""
-    return reports.data_quality_report(store_day(spark, root), STORE_DAY_NUMERIC, SALES_RANGE)
+    return reports.data_quality_report(_checked_store_day(spark, root), STORE_DAY_NUMERIC, SALES_RANGE)
 
 
 def validation_report(spark: SparkSession, root: str) -> DataFrame:
     """Full validation report of the store-day table, written as a table and read back."""
-    report = reports.validation_report(store_day(spark, root), MODEL_REQUIRED, MODEL_TYPES, STORE_DAY_NUMERIC,
-                                       SALES_RANGE)
+    report = reports.validation_report(_checked_store_day(spark, root), MODEL_REQUIRED, MODEL_TYPES,
+                                       STORE_DAY_NUMERIC, SALES_RANGE)
     path = f"{output_root(spark, root)}/validation_report"
     report.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -342,7 +347,7 @@ def sales_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _periods(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    sd = store_day(spark, root)
+    sd = _checked_store_day(spark, root)
     cutoff = F.lit(TRAINING_CUTOFF).cast("date")
     return sd.where(F.col("date") < cutoff), sd.where(F.col("date") >= cutoff)
 
