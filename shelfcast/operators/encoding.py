@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.constants import with_constants
 from shelfcast.operators.ordered import POS, global_positions
 
 NULL_LABEL = "None"
@@ -37,7 +38,7 @@ def fit_target_encoding(df: DataFrame, target: str, column: str, smoothing: floa
              .agg(F.count(F.lit(1)).alias("_n"), F.avg(target).alias("_m")))
     code = F.when(F.col("_m").isNull(), F.col("_global")).otherwise(
         (F.col("_n") * F.col("_m") + smoothing * F.col("_global")) / (F.col("_n") + smoothing))
-    return stats.crossJoin(F.broadcast(g)).select(column, code.alias(f"{column}_target_encoded"))
+    return with_constants(stats, g).select(column, code.alias(f"{column}_target_encoded"))
 
 
 def target_encode(df: DataFrame, target: str, columns: Sequence[str], smoothing: float = 1.0,
@@ -45,7 +46,7 @@ def target_encode(df: DataFrame, target: str, columns: Sequence[str], smoothing:
     """Add ``{col}_target_encoded``; unseen and null values take the global mean of the fitting rows."""
     fit_on = df if fit_on is None else fit_on
     g = fit_on.agg(F.avg(target).alias("_global"))
-    out = df.crossJoin(F.broadcast(g))
+    out = with_constants(df, g)
     for c in columns:
         out = out.join(fit_target_encoding(fit_on, target, c, smoothing), c, "left")
         name = f"{c}_target_encoded"
@@ -62,7 +63,7 @@ def fit_label_codes(train: DataFrame, column: str) -> DataFrame:
 def apply_label_codes(df: DataFrame, column: str, codes: DataFrame, output: str) -> DataFrame:
     """Code each row with the fitted codes; a label absent from them gets k, the number of labels."""
     k = codes.agg(F.count(F.lit(1)).alias("_k"))
-    out = df.withColumn("_label", as_label(column)).join(codes, "_label", "left").crossJoin(F.broadcast(k))
+    out = with_constants(df.withColumn("_label", as_label(column)).join(codes, "_label", "left"), k)
     return (out.withColumn(output, F.coalesce(F.col("_code"), F.col("_k")).cast("int"))
             .drop("_label", "_code", "_k"))
 
@@ -77,7 +78,7 @@ def fit_standard_scaler(train: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def apply_standard_scaler(df: DataFrame, columns: Sequence[str], stats: DataFrame) -> DataFrame:
     """(x - mean) / std with the fitted statistics; a zero deviation divides by 1; nulls stay null."""
-    out = df.crossJoin(F.broadcast(stats))
+    out = with_constants(df, stats)
     scaled = {}
     for c in columns:
         s = F.col(f"{c}__std")

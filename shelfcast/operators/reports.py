@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
 from shelfcast.operators import validation
+from shelfcast.operators.constants import with_constants
 
 REPORT_COLUMNS = ["section", "subject", "metric", "value", "date_value", "message"]
 
@@ -83,7 +84,7 @@ def validation_report(df: DataFrame, required: Sequence[str], types: dict[str, D
         span = validation.time_span(df, date_col)
         gaps = validation.calendar_gaps(df, date_col).agg(F.count(F.lit(1)).alias("gap_count"),
                                                            F.max("gap_days").alias("max_gap_days"))
-        ts = span.crossJoin(gaps)
+        ts = with_constants(span, gaps)
         parts.append(_explode(ts, [
             _row("time_series", "", "start", date_value=F.col("start_date"), message=F.lit("first date")),
             _row("time_series", "", "end", date_value=F.col("end_date"), message=F.lit("last date")),

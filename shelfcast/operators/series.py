@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from shelfcast.operators.constants import with_constants
+
 LAGS = (1, 2, 3, 7, 14, 21, 30)
 WINDOWS = (3, 6, 7, 14, 21, 30)
 ROLLING_FUNCS = ("mean", "std", "min", "max", "median")
@@ -118,14 +120,14 @@ def fill_forward_backward(df: DataFrame, columns: Sequence[str], group_cols: Seq
 def fill_with_means(df: DataFrame, columns: Sequence[str], reference: DataFrame | None = None) -> DataFrame:
     """Nulls take the column mean over ``reference`` (default: the table itself); types are kept.
 
-    The means are one aggregated row, joined back as a broadcast.
+    The means are one aggregated row whose values are added as literals.
     """
     if not columns:
         return df
     reference = df if reference is None else reference
     means = reference.agg(*[F.avg(c).alias(f"_mean_{c}") for c in columns])
     types = dict(df.dtypes)
-    joined = df.crossJoin(F.broadcast(means))
+    joined = with_constants(df, means)
     filled = {c: F.coalesce(F.col(c), F.col(f"_mean_{c}").cast(types[c])) for c in columns}
     return joined.withColumns(filled).drop(*[f"_mean_{c}" for c in columns])
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from shelfcast.operators.constants import with_constants
 from shelfcast.operators.ordered import grouped_running_sums
 
 NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
@@ -116,13 +117,13 @@ def approx_outlier_bounds(df: DataFrame, columns: Sequence[str] | None = None, a
 def moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: mean, sample deviation, min and max of its non-null values.
 
-    Moments are taken of the values minus the column minimum (a one-row table
-    from a first pass, broadcast), so large offsets such as 13-digit ids do
+    Moments are taken of the values minus the column minimum (one row from a
+    first pass, added as literals), so large offsets such as 13-digit ids do
     not cost precision: the deviation is shift-invariant and the mean is the
     minimum plus the mean shift.
     """
     refs = df.agg(*[F.min(c).alias(f"{c}__ref") for c in columns])
-    shifted = df.crossJoin(F.broadcast(refs))
+    shifted = with_constants(df, refs)
     aggs = []
     for c in columns:
         d = (F.col(c) - F.col(f"{c}__ref")).cast("double")
