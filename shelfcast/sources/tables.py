@@ -44,5 +44,27 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
     return nan_to_null(df)
 
 
+def union_by_name(frames: list[DataFrame]) -> DataFrame:
+    """Union all of ``frames`` aligned by column name; a column absent from a frame is null there."""
+    if not frames:
+        raise ValueError("nothing to union")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def first_days(df: DataFrame, n: int, date_col: str = "date") -> DataFrame:
+    """Rows of the ``n`` earliest distinct dates present (all rows when fewer dates exist).
+
+    The distinct dates are bounded by the calendar; the chosen ``n`` dates are
+    a small table broadcast into a semi join, so rows are never reordered or
+    collected.
+    """
+    chosen = (df.where(F.col(date_col).isNotNull()).select(date_col).distinct()
+              .orderBy(date_col).limit(n))
+    return df.join(F.broadcast(chosen), date_col, "left_semi").select(*df.columns)
+
+
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]

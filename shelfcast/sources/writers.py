@@ -33,11 +33,12 @@ def daily_layout(df: DataFrame, date_col: str = "date") -> DataFrame:
 def write_daily(df: DataFrame, path: str, date_col: str = "date") -> None:
     """Write rows under the folder of their own date, replacing only the days present in ``df``.
 
-    Rows are clustered by date before the write so a day is written by few
-    tasks instead of every task writing a file into every day.
+    Rows are clustered by date with a rebalance, so each task writes few days
+    and adaptive execution splits a large day over several tasks (and merges
+    small ones) instead of sending a whole day to one task.
     """
     laid = daily_layout(df.where(F.col(date_col).isNotNull()), date_col)
-    (laid.repartition(F.col(date_col)).write.mode("overwrite")
+    (laid.hint("rebalance", date_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*DAY_PARTITIONS).parquet(path))
 
 
@@ -51,7 +52,7 @@ def write_weekly_snapshot(df: DataFrame, path: str, date_col: str = "date") -> N
     """Keep Sunday rows and write them under ``year=/week=`` of their ISO week; rewritten weeks are replaced."""
     sundays = df.where(F.weekday(F.col(date_col)) == 6)
     laid = weekly_layout(sundays, date_col)
-    (laid.repartition(F.col(date_col)).write.mode("overwrite")
+    (laid.hint("rebalance", date_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*WEEK_PARTITIONS).parquet(path))
 
 
