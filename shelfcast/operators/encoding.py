@@ -60,10 +60,13 @@ def fit_label_codes(train: DataFrame, column: str) -> DataFrame:
     return global_positions(labels, ["_label"]).select("_label", F.col(POS).alias("_code"))
 
 
-def apply_label_codes(df: DataFrame, column: str, codes: DataFrame, output: str) -> DataFrame:
+def apply_label_codes(df: DataFrame, column: str, codes: DataFrame, output: str, k: int | None = None) -> DataFrame:
     """Code each row with the fitted codes; a label absent from them gets k, the number of labels."""
-    k = codes.agg(F.count(F.lit(1)).alias("_k"))
-    out = with_constants(df.withColumn("_label", as_label(column)).join(codes, "_label", "left"), k)
+    joined = df.withColumn("_label", as_label(column)).join(codes, "_label", "left")
+    if k is None:
+        out = with_constants(joined, codes.agg(F.count(F.lit(1)).alias("_k")))
+    else:
+        out = joined.withColumn("_k", F.lit(k).cast("bigint"))
     return (out.withColumn(output, F.coalesce(F.col("_code"), F.col("_k")).cast("int"))
             .drop("_label", "_code", "_k"))
 
@@ -76,9 +79,16 @@ def fit_standard_scaler(train: DataFrame, columns: Sequence[str]) -> DataFrame:
     return train.agg(*aggs)
 
 
-def apply_standard_scaler(df: DataFrame, columns: Sequence[str], stats: DataFrame) -> DataFrame:
-    """(x - mean) / std with the fitted statistics; a zero deviation divides by 1; nulls stay null."""
-    out = with_constants(df, stats)
+def apply_standard_scaler(df: DataFrame, columns: Sequence[str], stats: DataFrame,
+                          values: dict | None = None) -> DataFrame:
+    """(x - mean) / std with the fitted statistics; a zero deviation divides by 1; nulls stay null.
+
+    ``values`` are the statistics already read from ``stats``, when the caller keeps them.
+    """
+    if values is None:
+        out = with_constants(df, stats)
+    else:
+        out = df.withColumns({n: F.lit(v).cast("double") for n, v in values.items()})
     scaled = {}
     for c in columns:
         s = F.col(f"{c}__std")
