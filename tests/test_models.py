@@ -131,3 +131,21 @@ def test_recursive_forecast_shape(spark, prepared_small, root_small):
     assert len(out) == 3 * stores
     assert all(r["forecast"] is not None and not math.isnan(r["forecast"]) for r in out)
     assert {r["step"] for r in out} == {1, 2, 3}
+
+
+def test_search_flags_single_best_trial(spark, prepared_small):
+    _, _, matrices = prepared_small
+    vec = boosting.with_vectors(matrices)
+    train = boosting.fit_input(vec.where("split = 'train'"))
+    val = boosting.fit_input(vec.where("split = 'validation'"))
+    trials = [boosting.BoostParams(n_trees=4, max_depth=2, patience=2),
+              boosting.BoostParams(n_trees=4, max_depth=2, patience=2),
+              boosting.BoostParams(n_trees=6, max_depth=3, learning_rate=0.2, patience=2, subsample=0.8,
+                                   colsample=0.7)]
+    results = boosting.search(train, val, trials, parallelism=3)
+    assert results[0][2] == results[1][2]
+    table = boosting.trials_frame(spark, results).orderBy("trial").collect()
+    assert [r["trial"] for r in table] == [0, 1, 2]
+    best = [r for r in table if r["is_best"]]
+    assert len(best) == 1 and best[0]["validation_rmse"] == min(r["validation_rmse"] for r in table)
+    assert best[0]["trial"] != 1
