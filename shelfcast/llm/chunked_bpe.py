@@ -70,7 +70,9 @@ class ChunkEncoder:
         at = np.flatnonzero(~last & (words.hashes % self.cut_one_in == 0))
         ends = words.ends[at]
         # how tokens meet depends on the characters beside the gap: each kind of meeting is tried once
-        kinds = data[ends - 1].astype(np.int32) << 16 | data[ends].astype(np.int32) << 8 | data[ends + 1]
+        one, two, three = (np.where(ends >= back, data[ends - back], 0).astype(np.int64) for back in (1, 2, 3))
+        before = one | np.where(one >= 0x80, two << 8, 0) | np.where((one >= 0x80) & (two < 0xC0), three << 16, 0)
+        kinds = before << 16 | data[ends].astype(np.int64) << 8 | data[ends + 1]
         order, groups = W.grouped(kinds)
         for i in order[groups].tolist():
             if (kind := int(kinds[i])) not in self.seams:
