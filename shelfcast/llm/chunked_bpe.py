@@ -72,7 +72,9 @@ class ChunkEncoder:
         # how tokens meet depends on the characters beside the gap: each kind of meeting is tried once
         one, two, three = (np.where(ends >= back, data[ends - back], 0).astype(np.int64) for back in (1, 2, 3))
         before = one | np.where(one >= 0x80, two << 8, 0) | np.where((one >= 0x80) & (two < 0xC0), three << 16, 0)
-        kinds = before << 16 | data[ends].astype(np.int64) << 8 | data[ends + 1]
+        one, two, three = (np.where(ends + on < len(data), data[np.minimum(ends + on, len(data) - 1)], 0).astype(np.int64) for on in (1, 2, 3))
+        after = one | np.where(one >= 0xC0, two << 8, 0) | np.where(one >= 0xE0, three << 16, 0)
+        kinds = before << 32 | data[ends].astype(np.int64) << 24 | after
         order, groups = W.grouped(kinds)
         for i in order[groups].tolist():
             if (kind := int(kinds[i])) not in self.seams:
