@@ -2,8 +2,8 @@
 
 Texts are cut after the words whose hash says so, so equal passages are cut alike wherever they
 stand.  A worker encodes each distinct chunk once and reuses its tokens for all later texts.  A
-cut holds only where the words on both sides have the same tokens together as apart; otherwise
-the two chunks are joined and encoded as one.
+cut holds only where no token can reach across it, as the words on both sides show when they are
+split together; otherwise the two chunks are joined and encoded as one.
 """
 
 from __future__ import annotations
@@ -63,13 +63,13 @@ class ChunkEncoder:
             self.used += len(chunk) + len(ids) + 180
 
     def cuts(self, words: W.Words) -> np.ndarray:
-        """Places where a chunk ends: before the gap after a chosen word, where tokens agree on both sides."""
+        """Places where a chunk ends: before the gap after a chosen word, where no token reaches across."""
         data = words.data
         last = np.zeros(len(words.ends), bool)
         last[words.offsets[1:][np.diff(words.offsets) > 0] - 1] = True
         at = np.flatnonzero(~last & (words.hashes % self.cut_one_in == 0))
         ends = words.ends[at]
-        # how tokens meet depends on the characters beside the gap: each kind of meeting is tried once
+        # whether a token can reach across depends on the characters beside the gap: each kind of meeting is tried once
         one, two, three = (np.where(ends >= back, data[ends - back], 0).astype(np.int64) for back in (1, 2, 3))
         before = one | np.where(one >= 0x80, two << 8, 0) | np.where((one >= 0x80) & (two < 0xC0), three << 16, 0)
         one, two, three = (np.where(ends + on < len(data), data[np.minimum(ends + on, len(data) - 1)], 0).astype(np.int64) for on in (1, 2, 3))
@@ -78,9 +78,8 @@ class ChunkEncoder:
         order, groups = W.grouped(kinds)
         for i in order[groups].tolist():
             if (kind := int(kinds[i])) not in self.seams:
-                left, right = data[words.starts[at[i]]:ends[i]].tobytes(), data[ends[i]:words.ends[at[i] + 1]].tobytes()
-                apart = [self.tokenizer.encode(t.decode(), add_special_tokens=False).ids for t in (left, right, left + right)]
-                self.seams[kind] = apart[0] + apart[1] == apart[2]
+                left, right = (data[a:b].tobytes().decode() for a, b in ((words.starts[at[i]], ends[i]), (ends[i], words.ends[at[i] + 1])))
+                self.seams[kind] = len(left) in [start for _, (start, _) in self.tokenizer.pre_tokenizer.pre_tokenize_str(left + right)]
         return ends if all(self.seams.values()) else ends[np.isin(kinds, [k for k, same in self.seams.items() if same])]
 
     def encode(self, column: pa.Array) -> list[bytes]:
