@@ -8,6 +8,7 @@ probabilities; workers map those files into memory and look n-grams up by binary
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -24,7 +25,6 @@ from shelfcast.llm import words as W
 from shelfcast.session import checkpoint_root, reliable_checkpoint
 
 END = 0x0A
-_ROW = np.dtype([("key", "<u8"), ("value", "<f8")])
 #: Keys of an n-gram: its length in the top byte, its bytes below.
 _TAG = 56
 
@@ -105,14 +105,14 @@ def _write(folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = fs.FileSystem.from_uri(folder)
         name = f"{path}/{TaskContext.get().partitionId():06d}"
-        part, rows = f"{name}.{uuid.uuid4().hex}", 0
-        with store.open_output_stream(part) as file:
+        attempt, rows = uuid.uuid4().hex, 0
+        with store.open_output_stream(f"{name}.keys.{attempt}") as keys, store.open_output_stream(f"{name}.values.{attempt}") as values:
             for batch in batches:
-                block = np.empty(len(batch), _ROW)
-                block["key"], block["value"] = np.asarray(batch.column("key")).view(np.uint64), np.asarray(batch.column("value"))
-                file.write(block.tobytes())
+                keys.write(np.asarray(batch.column("key")).tobytes())
+                values.write(np.asarray(batch.column("value")).tobytes())
                 rows += len(batch)
-        store.move(part, name)
+        for part in ("keys", "values"):
+            store.move(f"{name}.{part}.{attempt}", f"{name}.{part}")
         yield pa.record_batch([pa.array([name.rpartition("/")[2]]), pa.array([rows])], ["name", "n"])
     return run
 
@@ -124,37 +124,41 @@ class SortedArray:
     folder: str
     names: tuple[str, ...]
 
-    def open(self) -> list[np.ndarray]:
-        """The files mapped into memory; those of a remote store through a local copy without a name."""
+    def open(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Keys and values of each file mapped into memory; those of a remote store through a local copy without a name."""
         store, path = fs.FileSystem.from_uri(self.folder)
-        if isinstance(store, fs.LocalFileSystem):
-            return [np.memmap(f"{path}/{name}", _ROW, "r") for name in self.names]
-        out = []
-        for name in self.names:
+
+        def mapped(name: str, kind: str) -> np.ndarray:
+            if isinstance(store, fs.LocalFileSystem):
+                return np.memmap(f"{path}/{name}", kind, "r")
             with tempfile.TemporaryFile() as copy, store.open_input_stream(f"{path}/{name}") as file:
                 while block := file.read(8 << 20):
                     copy.write(block)
                 copy.flush()
-                out.append(np.memmap(copy, _ROW, "r"))
-        return out
+                return np.memmap(copy, kind, "r")
+
+        return [(mapped(f"{name}.keys", "<u8"), mapped(f"{name}.values", "<f8")) for name in self.names]
 
 
-def look_up(files: list[np.ndarray], keys: np.ndarray) -> np.ndarray:
+def look_up(files: list[tuple[np.ndarray, np.ndarray]], keys: np.ndarray) -> np.ndarray:
     """Value of each key, NaN where there is none.  ``keys`` are sorted."""
     out = np.full(len(keys), np.nan)
-    for rows in files:
-        low, high = np.searchsorted(keys, rows["key"][0]), np.searchsorted(keys, rows["key"][-1], "right")
-        at = np.minimum(np.searchsorted(rows["key"], keys[low:high]), len(rows) - 1)
-        out[low:high] = np.where(rows["key"][at] == keys[low:high], rows["value"][at], out[low:high])
+    for held, values in files:
+        low, high = np.searchsorted(keys, held[0]), np.searchsorted(keys, held[-1], "right")
+        at = np.searchsorted(held, keys[low:high])
+        same = held[at] == keys[low:high]
+        out[low:high][same] = values[at[same]]
     return out
 
 
 def save_sorted(table: DataFrame, name: str) -> SortedArray:
     """Stores ``key`` (its 64 bits taken as unsigned) and ``value`` as sorted arrays below the checkpoint folder."""
     root = checkpoint_root(table.sparkSession)
-    folder = f"{root if '://' in root or root.startswith('file:') else 'file://' + root}/{name}-{uuid.uuid4().hex}".replace("file:///", "file:/").replace("file:/", "file:///")
-    store, path = fs.FileSystem.from_uri(folder.rpartition("/")[0])
-    store.create_dir(f"{path}/{folder.rpartition('/')[2]}")
+    if root.startswith("/"):
+        root = f"file://{root}"
+    folder = f"{re.sub('^file:/(?!/)', 'file:///', root)}/{name}-{uuid.uuid4().hex}"
+    store, path = fs.FileSystem.from_uri(folder)
+    store.create_dir(path)
     unsigned = F.col("key").bitwiseXOR(F.lit(-(1 << 63)))
     table = table.withColumn("_order", unsigned).repartitionByRange("_order").sortWithinPartitions("_order").select("key", F.col("value").cast("double").alias("value"))
     files = table.mapInArrow(_write(folder), "name string, n long").collect()
@@ -212,7 +216,7 @@ def fit_language_model(documents: DataFrame, text: str = "text", order: int = 6)
     return LanguageModel(order, save_sorted(probabilities, "probabilities"), save_sorted(backoffs, "backoffs"), save_sorted(counts, "counts"), int(totals[0] or 0), int(totals[1]))
 
 
-def log_probabilities(keys: np.ndarray, order: int, probabilities: list[np.ndarray], backoffs: list[np.ndarray]) -> np.ndarray:
+def log_probabilities(keys: np.ndarray, order: int, probabilities: list, backoffs: list) -> np.ndarray:
     """log10 probability of the last byte of each n-gram, backing off to shorter ones until one is known.  ``keys`` are distinct."""
     out, open_ = np.zeros(len(keys)), np.arange(len(keys))
     for size in range(order, 0, -1):
