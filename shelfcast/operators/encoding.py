@@ -13,8 +13,19 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.constants import with_constants
 from shelfcast.operators.ordered import POS, global_positions
+from shelfcast.session import reliable_checkpoint
 
 NULL_LABEL = "None"
+#: Code tables up to this many rows are sent to all tasks, so the rows to encode need no shuffle.
+BROADCAST_ROWS = 200_000
+
+
+def join_codes(df: DataFrame, codes: DataFrame, on: str, rows: int | None = None) -> DataFrame:
+    """Left join with a table of codes, broadcast if its counted ``rows`` are few."""
+    if rows is None:
+        codes = reliable_checkpoint(codes)
+        rows = codes.count()
+    return df.join(F.broadcast(codes) if rows <= BROADCAST_ROWS else codes, on, "left")
 
 
 def as_label(column: str) -> Column:
@@ -31,27 +42,26 @@ def interaction_columns(columns: Sequence[str]) -> dict[str, Column]:
     return out
 
 
-def fit_target_encoding(df: DataFrame, target: str, column: str, smoothing: float = 1.0) -> DataFrame:
+def fit_target_encoding(df: DataFrame, target: str, column: str, smoothing: float = 1.0, overall: Column | None = None) -> DataFrame:
     """Smoothed mean target per value: (n*m + s*g) / (n + s), with n counting every row of the value."""
-    g = df.agg(F.avg(target).alias("_global"))
+    overall = F.lit(df.agg(F.avg(target)).first()[0]).cast("double") if overall is None else overall
     stats = (df.where(F.col(column).isNotNull()).groupBy(column)
              .agg(F.count(F.lit(1)).alias("_n"), F.avg(target).alias("_m")))
-    code = F.when(F.col("_m").isNull(), F.col("_global")).otherwise(
-        (F.col("_n") * F.col("_m") + smoothing * F.col("_global")) / (F.col("_n") + smoothing))
-    return with_constants(stats, g).select(column, code.alias(f"{column}_target_encoded"))
+    code = F.when(F.col("_m").isNull(), overall).otherwise(
+        (F.col("_n") * F.col("_m") + smoothing * overall) / (F.col("_n") + smoothing))
+    return stats.select(column, code.alias(f"{column}_target_encoded"))
 
 
 def target_encode(df: DataFrame, target: str, columns: Sequence[str], smoothing: float = 1.0,
                   fit_on: DataFrame | None = None) -> DataFrame:
     """Add ``{col}_target_encoded``; unseen and null values take the global mean of the fitting rows."""
     fit_on = df if fit_on is None else fit_on
-    g = fit_on.agg(F.avg(target).alias("_global"))
-    out = with_constants(df, g)
+    overall = F.lit(fit_on.agg(F.avg(target)).first()[0]).cast("double")
     for c in columns:
-        out = out.join(fit_target_encoding(fit_on, target, c, smoothing), c, "left")
         name = f"{c}_target_encoded"
-        out = out.withColumn(name, F.coalesce(F.col(name), F.col("_global")))
-    return out.drop("_global")
+        df = join_codes(df, fit_target_encoding(fit_on, target, c, smoothing, overall), c)
+        df = df.withColumn(name, F.coalesce(F.col(name), overall))
+    return df
 
 
 def fit_label_codes(train: DataFrame, column: str) -> DataFrame:
@@ -62,13 +72,11 @@ def fit_label_codes(train: DataFrame, column: str) -> DataFrame:
 
 def apply_label_codes(df: DataFrame, column: str, codes: DataFrame, output: str, k: int | None = None) -> DataFrame:
     """Code each row with the fitted codes; a label absent from them gets k, the number of labels."""
-    joined = df.withColumn("_label", as_label(column)).join(codes, "_label", "left")
     if k is None:
-        out = with_constants(joined, codes.agg(F.count(F.lit(1)).alias("_k")))
-    else:
-        out = joined.withColumn("_k", F.lit(k).cast("bigint"))
-    return (out.withColumn(output, F.coalesce(F.col("_code"), F.col("_k")).cast("int"))
-            .drop("_label", "_code", "_k"))
+        codes = reliable_checkpoint(codes)
+        k = codes.count()
+    joined = join_codes(df.withColumn("_label", as_label(column)), codes, "_label", k)
+    return joined.withColumn(output, F.coalesce(F.col("_code"), F.lit(k)).cast("int")).drop("_label", "_code")
 
 
 def fit_standard_scaler(train: DataFrame, columns: Sequence[str]) -> DataFrame:

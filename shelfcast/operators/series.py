@@ -9,7 +9,7 @@ calendar, not by the data volume - is the unit of work of a task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -138,24 +138,21 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
 
 
 def add_ewm_features(df: DataFrame, target: str, group_cols: Sequence[str], order_col: str,
-                     spans: Sequence[int] = EWM_SPANS, prefix: str | None = None,
-                     rows_per_group: int = 500_000) -> DataFrame:
+                     spans: Sequence[int] = EWM_SPANS, prefix: str | None = None) -> DataFrame:
     """``{t}_ewm_{s}``: e = x on the first row, then e = (1-a)*e_prev + a*x with a = 2/(s+1).
 
-    The recursion has no window-function form, so series are hashed into
-    buckets of about ``rows_per_group`` rows (the bucket count follows the row
-    count, so a bucket stays bounded as data grows) and each bucket goes
-    through one grouped pandas call whose exponential mean runs over all its
-    series in compiled code.  A series never spans two buckets.
+    The recursion has no window-function form, so rows are partitioned and
+    sorted by series and pass through pandas batch by batch, where the mean
+    runs over all series of a batch in compiled code.  The last series of a
+    batch waits for the rows that may follow in the next one.
     """
     prefix = prefix or target
     names = [f"{prefix}_ewm_{s}" for s in spans]
     keys = list(group_cols)
     schema = StructType(df.schema.fields + [StructField(n, DoubleType(), True) for n in names])
     cols = df.columns
-    buckets = max(1, -(-df.count() // rows_per_group))
 
-    def per_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
+    def with_means(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(keys + [order_col], kind="mergesort").reset_index(drop=True)
         values = pdf[keys].copy()
         values["_x"] = pdf[target].astype("float64")
@@ -165,5 +162,17 @@ def add_ewm_features(df: DataFrame, target: str, group_cols: Sequence[str], orde
             pdf[n] = ewm.reset_index(level=list(range(len(keys))), drop=True).sort_index().to_numpy()
         return pdf[cols + names]
 
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
-    return df.groupBy(bucket.alias("_ewm_bucket")).applyInPandas(per_bucket, schema=schema)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for pdf in batches:
+            pdf = pdf if held is None else pd.concat([held, pdf], ignore_index=True)
+            if len(pdf):
+                series = pdf.groupby(keys, sort=False, dropna=False).ngroup()
+                last = series == series.iloc[-1]
+                held = pdf[last]
+                if not last.all():
+                    yield with_means(pdf[~last])
+        if held is not None:
+            yield with_means(held)
+
+    return df.repartition(*keys).sortWithinPartitions(*keys, order_col).mapInPandas(run, schema=schema)

@@ -19,6 +19,7 @@ from pyspark.sql.types import DataType
 
 from shelfcast.operators.constants import with_constants
 from shelfcast.operators.ordered import grouped_running_sums
+from shelfcast.session import reliable_checkpoint
 
 NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
 
@@ -77,11 +78,28 @@ def iqr_fences(quartiles: DataFrame) -> DataFrame:
     return quartiles.withColumns({"lower": F.col("q1") - 1.5 * iqr, "upper": F.col("q3") + 1.5 * iqr})
 
 
-def count_outside(counts: DataFrame, fences: DataFrame) -> DataFrame:
-    """Values strictly outside [lower, upper] per column, from the per-value counts."""
-    outside = (F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))
-    return (counts.join(F.broadcast(fences.select("column_name", "lower", "upper")), "column_name")
-            .groupBy("column_name").agg(F.sum(F.when(outside, F.col("n")).otherwise(F.lit(0))).alias("outliers")))
+def count_where(df: DataFrame, stats: DataFrame, outside) -> DataFrame:
+    """Values per column for which ``outside(value, row of stats)`` holds, counted in one pass over ``df``.
+
+    ``stats`` has one row per column and is read to the driver.
+    """
+    rows = stats.collect()
+    if not rows:
+        return stats.select("column_name", F.lit(0).cast("bigint").alias("outliers"))
+    found = df.agg(*[F.count_if(outside(clean_value(r["column_name"]), r)).alias(r["column_name"]) for r in rows]).first()
+    return df.sparkSession.createDataFrame([(r["column_name"], found[r["column_name"]]) for r in rows], "column_name string, outliers bigint")
+
+
+def clean_value(column: str) -> Column:
+    value = F.col(column).cast("double")
+    return F.when(~F.isnan(value), value)
+
+
+def beyond_fences(value: Column, fences) -> Column:
+    """Whether a value lies strictly outside the fences."""
+    if fences["lower"] is None:
+        return F.lit(False)
+    return (value < fences["lower"]) | (value > fences["upper"])
 
 
 def _with_all_columns(df_cols: Sequence[str], stats: DataFrame, spark) -> DataFrame:
@@ -95,8 +113,8 @@ def iqr_outliers(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     counts = value_counts_long(df, columns)
     quart = exact_quantiles(counts, [0.25, 0.75]).select("column_name", F.col("q_0").alias("q1"),
                                                          F.col("q_1").alias("q3"))
-    fences = iqr_fences(quart)
-    out = fences.join(count_outside(counts, fences), "column_name", "left")
+    fences = reliable_checkpoint(iqr_fences(quart))
+    out = fences.join(count_where(df, fences, beyond_fences), "column_name", "left")
     full = _with_all_columns(columns, out, df.sparkSession)
     return full.select("column_name", "q1", "q3", "lower", "upper",
                        F.coalesce("outliers", F.lit(0)).cast("bigint").alias("outliers"))
@@ -107,8 +125,8 @@ def approx_outlier_bounds(df: DataFrame, columns: Sequence[str] | None = None, a
     columns = list(columns or numeric_columns(df))
     quart = long_values(df, columns).groupBy("column_name").agg(
         F.percentile_approx("value", [0.25, 0.75], accuracy).alias("qs"))
-    fences = iqr_fences(quart.select("column_name", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("q3")))
-    out = fences.join(count_outside(value_counts_long(df, columns), fences), "column_name", "left")
+    fences = reliable_checkpoint(iqr_fences(quart.select("column_name", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("q3"))))
+    out = fences.join(count_where(df, fences, beyond_fences), "column_name", "left")
     full = _with_all_columns(columns, out, df.sparkSession)
     return full.select("column_name", "q1", "q3", "lower", "upper",
                        F.coalesce("outliers", F.lit(0)).cast("bigint").alias("outliers"))
@@ -147,10 +165,8 @@ def numeric_profile(df: DataFrame, columns: Sequence[str] | None = None) -> Data
 def zscore_outliers(df: DataFrame, columns: Sequence[str] | None = None, threshold: float = 3.0) -> DataFrame:
     """Values more than ``threshold`` sample deviations from the mean; a zero or null deviation gives 0."""
     columns = list(columns or numeric_columns(df))
-    stats = moments(df, columns).select("column_name", "mean", "std")
-    counts = value_counts_long(df, columns).join(F.broadcast(stats), "column_name")
-    far = (F.col("std") > 0) & (F.abs(F.col("value") - F.col("mean")) / F.col("std") > threshold)
-    outs = counts.groupBy("column_name").agg(F.sum(F.when(far, F.col("n")).otherwise(0)).alias("outliers"))
+    stats = reliable_checkpoint(moments(df, columns).select("column_name", "mean", "std"))
+    outs = count_where(df, stats, lambda value, r: F.abs(value - r["mean"]) / r["std"] > threshold if r["std"] else F.lit(False))
     return (stats.join(outs, "column_name", "left")
             .select("column_name", "mean", "std", F.coalesce("outliers", F.lit(0)).cast("bigint").alias("outliers")))
 

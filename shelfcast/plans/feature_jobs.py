@@ -7,7 +7,6 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.calendar import date_feature_columns
 from shelfcast.operators import encoding, features, series
 from shelfcast.operators.retail import units_per_product_day
 from shelfcast.plans.common import store_day
@@ -285,6 +284,3 @@ def standardization(spark: SparkSession, root: str, cutoff: str = "2023-07-01")
     sd = store_day(spark, root)
     stats = encoding.fit_standard_scaler(sd.where(F.col("date") < F.lit(cutoff).cast("date")), _SCALED)
     return encoding.apply_standard_scaler(sd, _SCALED, stats).select("date", "store_id", *_SCALED)
-
-
-__all__ = ["date_feature_columns"]

@@ -13,7 +13,7 @@ from shelfcast.plans.common import TRAINING_CUTOFF, store_day
 from shelfcast.plans.sql_snippets import CLEAN_SALES
 from shelfcast.plans.tables import STORE_DAY_TABLE_SQL
 from shelfcast.session import output_root, reliable_checkpoint
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -282,6 +282,12 @@ class SalesGateError(RuntimeError):
     """Raised when the sales feed has no landing file or a file fails the gate."""
 
 
+def absent_columns(spark: SparkSession, path: str, required=GATE_REQUIRED) -> list[str]:
+    """Required columns that no file under ``path`` has, from the files' own schemas."""
+    present = spark.read.option("mergeSchema", "true").parquet(path).columns
+    return [c for c in required if c not in present]
+
+
 def gate_report(sales: DataFrame, required=GATE_REQUIRED) -> DataFrame:
     """Per landing file: rows, missing required columns, negative quantities and revenues, issue count, pass."""
     missing = [c for c in required if c not in sales.columns]
@@ -319,7 +325,8 @@ def sales_file_gate(spark: SparkSession, root: str, enforce: bool = False) -> Da
     side tables are logged.
     """
     path = f"{output_root(spark, root)}/sales_file_gate"
-    gate_report(read_table(spark, root, "store_sales")).write.mode("overwrite").parquet(path)
+    sales = read_table(spark, root, "store_sales").drop(*absent_columns(spark, table_path(root, "store_sales")))
+    gate_report(sales).write.mode("overwrite").parquet(path)
     report = spark.read.parquet(path)
     for name in ("promotions", "customer_traffic", "store_events"):
         log.info("%s rows: %d", name, read_table(spark, root, name).count())
@@ -353,16 +360,22 @@ def _periods(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def prediction_data_check(spark: SparkSession, root: str) -> DataFrame:
-    """Recent store-days against training statistics: a shift flag per numeric column."""
-    train, recent = _periods(spark, root)
-    return validation.mean_shift(train, recent, STORE_DAY_NUMERIC)
+    """Recent store-days against training statistics: a shift flag per numeric column.
+
+    The recent rows also go through the schema check; a warning reports the data
+    as invalid if they fail it or a column shifted.
+    """
+    report, valid = check_prediction_data(*_periods(spark, root))
+    if not valid:
+        log.warning("prediction data under %s are invalid", root)
+    return report
 
 
-def prediction_check_passes(spark: SparkSession, root: str) -> bool:
-    """True when recent store-days pass the schema check and no numeric column shifted."""
-    _, recent = _periods(spark, root)
+def check_prediction_data(train: DataFrame, recent: DataFrame) -> tuple[DataFrame, bool]:
+    """The shift report of ``recent``, and whether it passes the schema check without a shifted column."""
     schema_ok = validation.schema_check(recent, MODEL_REQUIRED, MODEL_TYPES).where(~F.col("passed")).isEmpty()
-    return schema_ok and prediction_data_check(spark, root).where(F.col("shifted")).isEmpty()
+    report = reliable_checkpoint(validation.mean_shift(train, recent, STORE_DAY_NUMERIC))
+    return report, schema_ok and report.where(F.col("shifted")).isEmpty()
 
 
 def distribution_drift(spark: SparkSession, root: str) -> DataFrame:

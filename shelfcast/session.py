@@ -15,6 +15,8 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "shelfcast.output.dir"
+#: Where a local session without a checkpoint folder keeps its own.
+LOCAL_ROOT_CONF = "shelfcast.local.dir"
 
 
 def build_session(app_name: str = "shelfcast", master: str | None = None,
@@ -50,17 +52,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir``; a local session without it gets a new
     temporary folder, which is then registered as the checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(LOCAL_ROOT_CONF, None)
     if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            root = current
-        elif _is_local(spark):
-            root = tempfile.mkdtemp(prefix="shelfcast-")
-            spark.conf.set("spark.checkpoint.dir", root)
-        else:
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="shelfcast-")
+        spark.conf.set(LOCAL_ROOT_CONF, root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -75,7 +73,8 @@ def output_root(spark: SparkSession, source_root: str | None = None) -> str:
     base = spark.conf.get(OUTPUT_DIR_CONF, None) or f"{checkpoint_root(spark)}/shelfcast-tables"
     if source_root is None:
         return base.rstrip("/")
-    tag = hashlib.sha1(os.path.abspath(source_root).encode()).hexdigest()[:12]
+    source = source_root.rstrip("/") if ":" in source_root else os.path.abspath(source_root)
+    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
     return f"{base.rstrip('/')}/{tag}"
 
 

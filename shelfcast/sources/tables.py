@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructType
+from pyspark.sql.types import DateType, DoubleType, FloatType, LongType, StructField, StructType
 
 from shelfcast.sources.schemas import TABLE_SCHEMAS
 
@@ -30,16 +30,26 @@ def nan_to_null(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None,
-               path: str | None = None) -> DataFrame:
+               path: str | None = None, nanosecond_dates: bool = False) -> DataFrame:
     """Read a table with its declared schema, NaN turned into null.
 
     Files are combined by column name; a column absent from a file reads as
     null.  Partition folders (``year=/month=/day=``) never add columns: only
     the declared columns are kept, so a partitioned landing folder and a
-    single file read the same.
+    single file read the same.  ``nanosecond_dates`` reads files whose dates
+    were stored as nanosecond timestamps, as pandas writes them; this needs
+    the session setting ``spark.sql.legacy.parquet.nanosAsLong``, which is
+    switched on.
     """
     schema = schema or TABLE_SCHEMAS[name]
-    df = spark.read.schema(schema).parquet(path or table_path(root, name))
+    stored = schema
+    if nanosecond_dates:
+        spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+        stored = StructType([StructField(f.name, LongType() if isinstance(f.dataType, DateType) else f.dataType) for f in schema.fields])
+    df = spark.read.schema(stored).parquet(path or table_path(root, name))
+    if nanosecond_dates:
+        days = {f.name: F.date_from_unix_date(F.floor(F.col(f.name) / (86_400 * 10**9)).cast("int")) for f in schema.fields if isinstance(f.dataType, DateType)}
+        df = df.withColumns(days)
     df = df.select(*[F.col(f.name) for f in schema.fields])
     return nan_to_null(df)
 
@@ -65,6 +75,3 @@ def first_days(df: DataFrame, n: int, date_col: str = "date") -> DataFrame:
               .orderBy(date_col).limit(n))
     return df.join(F.broadcast(chosen), date_col, "left_semi").select(*df.columns)
 
-
-def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, root, n) for n in names]

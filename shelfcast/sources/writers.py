@@ -4,18 +4,15 @@
   partition overwrite, so a rerun replaces exactly the days it writes and the
   commit protocol moves a day's files into place only when the job commits.
 * Weekly snapshots: ``year=/week=`` by ISO week-numbering year and ISO week.
-* Versioned tables: each run writes ``version=<n>`` under the table folder and
-  readers take the newest committed version.  A stopped run leaves no visible
-  files in its folder, so the previous content stays readable; older versions
-  are kept until the operator removes them.
+* Whole tables: a run writes the new rows beside the table and then swaps the
+  folders, so a stopped run leaves the previous content readable.
 """
 
 from __future__ import annotations
 
-import re
-import time
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DAY_PARTITIONS = ["year", "month", "day"]
@@ -56,38 +53,24 @@ def write_weekly_snapshot(df: DataFrame, path: str, date_col: str = "date") -> N
      .option("partitionOverwriteMode", "dynamic").partitionBy(*WEEK_PARTITIONS).parquet(path))
 
 
-def write_versioned(df: DataFrame, path: str) -> str:
-    """Write ``df`` as a new version of the table at ``path``; returns the version folder."""
-    version = time.time_ns() // 1000
-    target = f"{path.rstrip('/')}/version={version}"
-    df.write.mode("errorifexists").parquet(target)
-    return target
-
-
-_VERSION = re.compile(r"/version=(\d+)/")
-
-
-def latest_version_path(spark: SparkSession, path: str) -> str | None:
-    """Folder of the newest committed version, from the table's file listing."""
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except Exception:
-        return None
-    versions = [int(m.group(1)) for f in files if (m := _VERSION.search(f))]
-    if not versions:
-        return None
-    return f"{path.rstrip('/')}/version={max(versions)}"
-
-
-def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    """Read the newest committed version of a versioned table."""
-    latest = latest_version_path(spark, path)
-    if latest is None:
-        raise FileNotFoundError(f"no committed version under {path}")
-    return spark.read.parquet(latest)
-
-
 def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace a versioned table whole and return what reading it back gives."""
-    target = write_versioned(df, path)
-    return df.sparkSession.read.parquet(target)
+    """Replace the table at ``path`` whole and return what reading it back gives.
+
+    The rows are first written beside the table and take its place when they are complete, so a
+    stopped run leaves the old table readable, and ``df`` may read the table that it replaces.  The
+    old content stays beside the table, in a folder named ``<path>.before-<run>``.
+    """
+    spark, run, path = df.sparkSession, uuid.uuid4().hex, path.rstrip("/")
+    df.write.parquet(f"{path}.new-{run}")
+    names = spark._jvm.org.apache.hadoop.fs.Path
+    new, table, before = (names(p) for p in (f"{path}.new-{run}", path, f"{path}.before-{run}"))
+    store = table.getFileSystem(spark._jsc.hadoopConfiguration())
+    existed = store.exists(table)
+    if existed and not store.rename(table, before):
+        raise OSError(f"cannot move {path}")
+    if not store.rename(new, table):
+        if existed:
+            store.rename(before, table)
+        raise OSError(f"cannot replace {path}")
+    spark.catalog.refreshByPath(path)
+    return spark.read.parquet(path)

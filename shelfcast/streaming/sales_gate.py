@@ -4,7 +4,7 @@ Each micro-batch is reduced to per-file partial counts, written to a partials
 log partitioned by ``batch_id`` with dynamic partition overwrite (a replayed
 batch overwrites its own partition).  After each batch the report - one row
 per landing file, so bounded by the number of files, not lines - is rebuilt
-from the log and written as a new version of the report table.  A failing
+from the log and replaces the report table.  A failing
 file is reported, never raised.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from shelfcast.plans.validation_jobs import GATE_REQUIRED, finish_gate_report
+from shelfcast.plans.validation_jobs import absent_columns, finish_gate_report
 from shelfcast.sources import writers
 from shelfcast.sources.schemas import STORE_SALES
 from shelfcast.streaming.store_day import landing_stream
@@ -45,7 +45,7 @@ class SalesGateStream:
         self.report_dir = f"{report_dir.rstrip('/')}/report"
         self.checkpoint_dir = checkpoint_dir
         self.max_files = max_files_per_trigger
-        self.missing = [c for c in GATE_REQUIRED if c not in STORE_SALES.fieldNames()]
+        self.missing: list[str] | None = None
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         partial = file_partials(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -54,7 +54,9 @@ class SalesGateStream:
         log = self.spark.read.schema(FILE_PARTIALS_SCHEMA).parquet(self.partials_dir)
         files = log.groupBy("source_file").agg(*[F.sum(c).cast("bigint").alias(c) for c in
                                                  ("rows", "negative_quantity", "negative_revenue")])
-        writers.write_versioned(finish_gate_report(files, self.missing).coalesce(1), self.report_dir)
+        if self.missing is None:
+            self.missing = absent_columns(self.spark, self.sales_dir)
+        writers.replace_table(finish_gate_report(files, self.missing).coalesce(1), self.report_dir)
 
     def start(self, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
         lines = landing_stream(self.spark, self.sales_dir, STORE_SALES, self.max_files)
@@ -67,4 +69,4 @@ class SalesGateStream:
 
     def report(self) -> DataFrame:
         """The newest per-file report."""
-        return writers.read_latest(self.spark, self.report_dir)
+        return self.spark.read.parquet(self.report_dir)

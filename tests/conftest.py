@@ -30,8 +30,6 @@ def spark() -> SparkSession:
                .config("spark.ui.enabled", "false"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="shelfcast-test-ckpt-"))
     session.conf.set("shelfcast.output.dir", tempfile.mkdtemp(prefix="shelfcast-test-out-"))
     yield session
 

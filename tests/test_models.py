@@ -1,5 +1,6 @@
 """Model preparation and boosted trees: split sizes, train-only fitting, planted signal, save and reload."""
 
+import datetime
 import math
 
 import pytest
@@ -149,3 +150,27 @@ def test_search_flags_single_best_trial(spark, prepared_small):
     best = [r for r in table if r["is_best"]]
     assert len(best) == 1 and best[0]["validation_rmse"] == min(r["validation_rmse"] for r in table)
     assert best[0]["trial"] != 1
+
+
+class _Recorder:
+    """Stands in for the fitted preprocessing and the model: standardises in place, as the real one does, and predicts 1."""
+
+    def __init__(self):
+        self.seen = []
+
+    def transform(self, rows, keep=None):
+        if keep is None:
+            return rows.withColumn("prediction", F.lit(1.0))
+        self.seen.append({r["store_id"]: (r["profit"], r["hist"]) for r in rows.collect()})
+        return rows.withColumn("profit", F.lit(-9.0)).select(*keep, F.array(F.lit(0.0)).alias("features"))
+
+
+def test_forecast_days_get_raw_inputs_and_the_whole_history(spark):
+    from shelfcast.models.forecast import recursive_forecast
+
+    rows = [(datetime.date(2023, 1, 1) + datetime.timedelta(days=d), "new", float(d), 1.0, 5.0, 2.0, 0.5) for d in range(10)]
+    table = spark.createDataFrame(rows, "date date, store_id string, sales double, quantity_sold double, profit double, customer_count double, has_promotion double")
+    recorder = _Recorder()
+    recursive_forecast(table, recorder, recorder, horizon=3)
+    assert [day["new"][0] for day in recorder.seen] == [5.0] * 3
+    assert recorder.seen[2]["new"][1] == [float(d) for d in range(10)] + [1.0, 1.0]

@@ -77,3 +77,38 @@ def test_repeated_merge_changes_nothing(spark, root_small):
 
 def test_store_day_sql_is_shared():
     assert "FROM store_sales" in STORE_DAY_TABLE_SQL
+
+
+def test_a_replaced_table_holds_the_last_rows_at_its_own_path(spark, tmp_path):
+    path = str(tmp_path / "table")
+    writers.replace_table(spark.range(5), path)
+    writers.replace_table(spark.range(3), path)
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [0, 1, 2]
+    assert spark.read.parquet(path).columns == ["id"]
+    with pytest.raises(Exception):
+        writers.replace_table(spark.range(9).select(F.assert_true(F.col("id") < 5), "id"), path)
+    assert spark.read.parquet(path).count() == 3
+    writers.replace_table(spark.read.parquet(path).where("id > 0"), path)
+    assert spark.read.parquet(path).count() == 2
+
+
+def test_merging_the_written_table_again_changes_nothing(spark, tmp_path):
+    rows = "date string, store_id string, sales double"
+    table = spark.createDataFrame([("d1", "a", 1.0), ("d1", "b", 2.0)], rows)
+    updates = spark.createDataFrame([("d1", "b", 3.0), ("d2", "a", 4.0)], rows)
+    path = str(tmp_path / "days")
+    once = writers.replace_table(sj.merge_store_days(table, updates), path)
+    assert {(r.date, r.store_id, r.sales, r.upserted) for r in once.collect()} == {("d1", "a", 1.0, False), ("d1", "b", 3.0, True), ("d2", "a", 4.0, True)}
+    twice = writers.replace_table(sj.merge_store_days(once, updates), path)
+    assert {(r.date, r.store_id, r.sales, r.upserted) for r in twice.collect()} == {("d1", "a", 1.0, False), ("d1", "b", 3.0, False), ("d2", "a", 4.0, False)}
+
+
+def test_nanosecond_dates_read_as_dates(spark, root_small, tmp_path):
+    import pandas as pd
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    dates = pd.to_datetime(["2023-03-01", "1969-12-31", None])
+    pq.write_table(pa.table({"date": pa.array(dates, pa.timestamp("ns")), "store_id": ["a", "b", "c"]}), tmp_path / "x.parquet", version="2.6")
+    rows = read_table(spark, "", "store_sales", path=str(tmp_path), nanosecond_dates=True).orderBy("store_id").collect()
+    assert [r["date"] for r in rows] == [datetime.date(2023, 3, 1), datetime.date(1969, 12, 31), None]
