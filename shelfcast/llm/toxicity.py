@@ -47,6 +47,7 @@ def _fit(alpha: float, beta: float, l1: float, l2: float, epochs: int):
         rows = []
         for part in W.slices(batches, "text"):
             places, starts = features(part.column("text"))
+            places = places.astype(np.int32)
             rows += [(places[i:j], y) for i, j, y in zip(starts[:-1], starts[1:], part.column("label").to_pylist())]
         if not rows:
             return
@@ -71,12 +72,13 @@ def _fit(alpha: float, beta: float, l1: float, l2: float, epochs: int):
     return run
 
 
-def fit_toxicity(labelled: DataFrame, max_rows: int = 24_000, learners: int = 6, epochs: int = 3,
-                 alpha: float = 0.1, beta: float = 1.0, l1: float = 1.0, l2: float = 1.0) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, max_rows: int = 24_000, learners: int = 1, epochs: int = 5,
+                 alpha: float = 1.0, beta: float = 1.0, l1: float = 3.0, l2: float = 0.0) -> ToxicityModel:
     """Fits the weights on ``labelled`` (``text``, ``label`` 0 or 1).
 
     At most ``max_rows`` rows are used, those with the smallest text hash, so the choice is fixed.
-    Each of ``learners`` tasks runs FTRL over its share, and the weights are averaged.  Rows without
+    Each of ``learners`` tasks runs FTRL over its share, and the weights are averaged; one that sees
+    the whole bounded sample finds more of the rare words than several with a share each.  Rows without
     a label are left out; without any labelled row the model gives every text 0.5.
     """
     rows = labelled.where("label in (0, 1)").select(F.xxhash64("text").alias("h"), F.col("label").cast("double").alias("label"), "text")
