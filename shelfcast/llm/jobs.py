@@ -29,7 +29,7 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def fold(doc_id: str, folds: int) -> Column:
-    """Fold of a document by the checksum of its id written as text; a null id is in fold 0 of none."""
+    """Fold of a document by the checksum of its id written as text; null for a null id."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
 
 
@@ -44,8 +44,8 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, documents: DataFrame, root: str) -> ToxicityModel:
     """Learns from the labelled documents outside the held-out fifth."""
-    labels = table(spark, root, "labels").where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("label"))
-    return fit_toxicity(documents.where(fold("doc_id", 5) != 0).join(labels, "doc_id").select("text", "label"))
+    labels = table(spark, root, "labels").where(fold("doc_id", 5) != 0).select("doc_id", F.col("toxic").alias("label"))
+    return fit_toxicity(documents, labels)
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

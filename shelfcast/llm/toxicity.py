@@ -72,23 +72,24 @@ def _fit(alpha: float, beta: float, l1: float, l2: float, epochs: int):
     return run
 
 
-def fit_toxicity(labelled: DataFrame, max_rows: int = 24_000, learners: int = 1, epochs: int = 5,
+def fit_toxicity(documents: DataFrame, labels: DataFrame, max_rows: int = 24_000, learners: int = 1, epochs: int = 5,
                  alpha: float = 1.0, beta: float = 1.0, l1: float = 3.0, l2: float = 0.0) -> ToxicityModel:
-    """Fits the weights on ``labelled`` (``text``, ``label`` 0 or 1).
+    """Fits the weights on the ``documents`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``label`` 0 or 1) name.
 
-    At most ``max_rows`` rows are used, those with the smallest text hash, so the choice is fixed.
-    Each of ``learners`` tasks runs FTRL over its share, and the weights are averaged; one that sees
-    the whole bounded sample finds more of the rare words than several with a share each.  Rows without
-    a label are left out; without any labelled row the model gives every text 0.5.
+    At most ``max_rows`` labels are used, those whose ids have the smallest hash, so the choice is
+    fixed and only their texts travel.  Each of ``learners`` tasks runs FTRL over its share, and the
+    weights are averaged; one that sees the whole bounded sample finds more of the rare words than
+    several with a share each.  Null labels and ids are left out, an id with several labels takes the
+    highest, repeated documents count once, and without any labelled text every score is 0.5.
     """
-    rows = labelled.where("label in (0, 1)").select(F.xxhash64("text").alias("h"), F.col("label").cast("double").alias("label"), "text")
-    chosen = rows.select("h").distinct().orderBy("h").limit(max_rows)
-    edge = chosen.agg(F.max("h")).first()[0]
-    if edge is None:
-        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 0.0)
-    shares = rows.where(F.col("h") <= edge).repartition(learners, F.hash("h")).sortWithinPartitions(F.hash("h"), "h", "label")
-    weights = shares.mapInArrow(_fit(alpha, beta, l1, l2, epochs), "place long, weight double").groupBy("place").agg(F.sum("weight").alias("weight"), F.max((F.col("place") < 0).cast("int")).alias("bias"), F.count("*").alias("n"))
+    chosen = labels.where("label in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("label").cast("double").alias("label"))
+    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+    shares = rows.repartition(learners, F.hash("doc_id")).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id").select("text", "label")
+    weights = shares.mapInArrow(_fit(alpha, beta, l1, l2, epochs), "place long, weight double").groupBy("place").agg(F.sum("weight").alias("weight"), F.count("*").alias("n"))
     table = weights.toPandas().sort_values("place")
+    if table.empty:
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 0.0)
     fitted = int(table["n"].iloc[0])
     table["weight"] /= fitted
     return ToxicityModel(table["place"].to_numpy()[1:], table["weight"].to_numpy()[1:], float(table["weight"].iloc[0]))

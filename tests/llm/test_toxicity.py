@@ -15,7 +15,9 @@ def made_up(rng, toxic):
 def test_held_out_texts_are_told_apart(spark):
     rng = np.random.default_rng(1)
     rows = [(i, made_up(rng, i % 4 == 0), int(i % 4 == 0)) for i in range(1600)]
-    model = fit_toxicity(spark.createDataFrame([r[1:] for r in rows[:1200]] + [(None, 1), ("", 0), ("x", None)], "text string, label int"), learners=2)
+    documents = spark.createDataFrame([(*r, 7) for r in rows] + [(9001, None, 1, 7), (9002, "", 0, 7), (9003, "x", 0, 7), rows[0] + (7,)], "doc_id long, text string, label int, place int")
+    labels = spark.createDataFrame([(i, label) for i, _, label in rows[:1200]] + [(9001, 1), (9002, 0), (9003, None), (None, 1), (9999, 1)], "doc_id long, label int")
+    model = fit_toxicity(documents, labels)
     assert 0 < len(model.places) < 5000
     test = spark.createDataFrame([(*r, "s") for r in rows[1200:]] + [(-1, None, None, "s"), (-2, "", None, "s")], "doc_id long, text string, label int, score string")
     got = {r.doc_id: r.score for r in score_toxicity(test, model).collect()}
@@ -24,5 +26,6 @@ def test_held_out_texts_are_told_apart(spark):
 
 
 def test_no_labels(spark):
-    model = fit_toxicity(spark.createDataFrame([], "text string, label int"))
+    documents = spark.createDataFrame([(1, "a")], "doc_id long, text string")
+    model = fit_toxicity(documents, spark.createDataFrame([], "doc_id long, label int"))
     assert score_toxicity(spark.createDataFrame([("a",)], "text string"), model).first().score == 0.5
