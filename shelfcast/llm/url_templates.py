@@ -79,9 +79,12 @@ def filter_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str], page
     paths = rows.groupBy("host", "path").agg(F.count("*").alias("pages")).join(marks, ["host", "path"], "left").fillna(0, ["labelled", "bad"])
     found = path_templates(paths)
     overall = found.agg(((F.sum("bad") + 1) / (F.sum("labelled") + 2)).alias("rate")).first()["rate"] or 0.5
-    smoothed = lambda prior: (F.sum("bad") + weight * prior) / (F.sum("labelled") + weight)
-    hosts = found.groupBy("host").agg(smoothed(F.lit(overall)).alias("host_rate"))
-    judged = found.join(hosts, "host").groupBy("host", "template").agg(smoothed(F.first("host_rate")).alias("purity"))
+    sums = lambda df, *keys: df.groupBy(*keys).agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
+    smoothed = lambda prior: (F.col("bad") + weight * prior) / (F.col("labelled") + weight)
+    # a host has few templates, however many pages, so joins by host start from those
+    templates = sums(found, "host", "template")
+    hosts = sums(templates, "host").select("host", smoothed(F.lit(overall)).alias("host_rate"))
+    judged = templates.join(hosts, "host").select("host", "template", smoothed(F.col("host_rate")).alias("purity"))
     named = found.select("host", "path", "template").join(judged, ["host", "template"])
     rule, verdict = longest_rule(F.col("host"), F.col("path"), rules)
     own = F.when(F.col("purity") >= reject, "block").otherwise("allow")
