@@ -38,13 +38,17 @@ def units_per_product_day(sales: DataFrame) -> DataFrame:
             .agg(F.coalesce(F.sum("quantity_sold"), F.lit(0)).cast("bigint").alias("units")))
 
 
+def with_days_of_supply(inventory: DataFrame, sales: DataFrame) -> DataFrame:
+    """Adds ``units`` sold on the day of each stock count and ``days_of_supply``, the level over those units or at least one."""
+    joined = inventory.join(units_per_product_day(sales), ["date", "store_id", "product_id"], "left")
+    units = F.coalesce(F.col("units"), F.lit(0).cast("bigint"))
+    cover = (F.col("inventory_level") / F.greatest(F.lit(1), units)).cast("double")
+    return joined.withColumns({"units": units, "days_of_supply": cover})
+
+
 def days_of_supply(inventory: DataFrame, sales: DataFrame) -> DataFrame:
     """Inventory level over the units sold that day, dividing by at least one."""
-    units = units_per_product_day(sales)
-    joined = inventory.join(units, ["date", "store_id", "product_id"], "left")
-    u = F.coalesce(F.col("units"), F.lit(0).cast("bigint"))
-    return joined.select("snapshot_id", u.alias("units"),
-                         (F.col("inventory_level") / F.greatest(F.lit(1), u)).cast("double").alias("days_of_supply"))
+    return with_days_of_supply(inventory, sales).select("snapshot_id", "units", "days_of_supply")
 
 
 def first_promotion(keys: DataFrame, promotions: DataFrame, rules: DataFrame) -> DataFrame:
