@@ -49,19 +49,24 @@ def with_blocks(df: DataFrame, block_rows: int, pos_col: str = POS) -> DataFrame
     return df.withColumn(BLOCK, F.floor(F.col(pos_col) / F.lit(block_rows)).cast("bigint"))
 
 
+def with_lookback(positioned: DataFrame, lookback: int, block_rows: int, pos_col: str = POS) -> DataFrame:
+    """Cut the order into blocks, each with copies (``HALO`` true) of the ``lookback`` rows before it."""
+    if block_rows < lookback:
+        raise ValueError("block_rows must be at least the lookback")
+    body = with_blocks(positioned, block_rows, pos_col).withColumn(HALO, F.lit(False))
+    halo = (body.where(F.pmod(F.col(pos_col), F.lit(block_rows)) >= block_rows - lookback)
+            .withColumns({BLOCK: F.col(BLOCK) + 1, HALO: F.lit(True)}))
+    return body.unionByName(halo)
+
+
 def block_window_features(positioned: DataFrame, build: Callable[[WindowSpec], dict[str, Column]],
                           lookback: int, block_rows: int, pos_col: str = POS) -> DataFrame:
     """Apply window columns built by ``build`` over the global order, block by block.
 
     ``lookback`` is the furthest any column looks back, in rows.
     """
-    if block_rows < lookback:
-        raise ValueError("block_rows must be at least the lookback")
-    body = with_blocks(positioned, block_rows, pos_col).withColumn(HALO, F.lit(False))
-    halo = (body.where(F.pmod(F.col(pos_col), F.lit(block_rows)) >= block_rows - lookback)
-            .withColumns({BLOCK: F.col(BLOCK) + 1, HALO: F.lit(True)}))
     w = Window.partitionBy(BLOCK).orderBy(pos_col)
-    return body.unionByName(halo).withColumns(build(w)).where(~F.col(HALO)).drop(HALO)
+    return with_lookback(positioned, lookback, block_rows, pos_col).withColumns(build(w)).where(~F.col(HALO)).drop(HALO)
 
 
 def ordered_fill(df: DataFrame, columns: Sequence[str], block_rows: int, backward: bool = True,

@@ -9,6 +9,7 @@ calendar, not by the data volume - is the unit of work of a task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -137,6 +138,11 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     return [c for c, t in df.dtypes if (t in numeric or t.startswith("decimal")) and c not in exclude]
 
 
+def ewm_memory(span: int, least: float = 1e-30) -> int:
+    """Rows after which a value's weight in the exponential mean falls below ``least``."""
+    return math.ceil(math.log(least) / math.log(1 - 2 / (span + 1)))
+
+
 def add_ewm_features(df: DataFrame, target: str, group_cols: Sequence[str], order_col: str,
                      spans: Sequence[int] = EWM_SPANS, prefix: str | None = None) -> DataFrame:
     """``{t}_ewm_{s}``: e = x on the first row, then e = (1-a)*e_prev + a*x with a = 2/(s+1).

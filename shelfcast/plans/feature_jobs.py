@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import encoding, features, series
 from shelfcast.operators.retail import units_per_product_day
-from shelfcast.plans.common import store_day
+from shelfcast.plans.common import product_day, store_day
 from shelfcast.plans.sql_snippets import DAILY_UNITS, clean
 from shelfcast.plans.tables import STORE_DAY_TABLE_SQL
-from shelfcast.session import output_root
+from shelfcast.session import output_root, reliable_checkpoint
 from shelfcast.sources.tables import read_table
 
 UNIT_SERIES = ["store_id", "product_id"]
@@ -181,7 +181,7 @@ def _write_and_read(spark: SparkSession, root: str, name: str, df: DataFrame) ->
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
     """The 48 calendar, lag, rolling and cyclical features per store, gaps filled; written as Parquet."""
-    return _write_and_read(spark, root, "feature_table", features.create_all_features(store_day(spark, root)))
+    return _write_and_read(spark, root, "feature_table", features.create_all_features(reliable_checkpoint(store_day(spark, root))))
 
 
 def ungrouped_feature_table(spark: SparkSession, root: str, block_rows: int = 1_000_000) -> DataFrame:
@@ -189,14 +189,28 @@ def ungrouped_feature_table(spark: SparkSession, root: str, block_rows: int = 1_
     return features.create_all_features_ordered(store_day(spark, root), block_rows=block_rows)
 
 
+def product_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """Demand features of every store-product series, with a week's and four weeks' view; written as a table and read back."""
+    out = features.create_all_features(reliable_checkpoint(product_day(spark, root)), "quantity_sold", group_cols=["category", "store_id", "product_id"],
+                                       lags=(1, 7, 28), windows=(7, 28), funcs=("mean", "max"), categorical_cols=("category", "store_id"))
+    return _write_and_read(spark, root, "product_feature_table", out)
+
+
+ADVANCED_COLUMNS = ["date", "store_id", "sales", "quantity_sold", "profit", "customer_count", "is_holiday", "has_promotion",
+                    "sales_ewm_7", "sales_ewm_14", "trend", "trend_squared", "sales_velocity", "sales_acceleration",
+                    "sales_ratio_to_7d_avg", "sales_ratio_to_30d_avg", "sales_ratio_to_7d", "sales_ratio_to_30d",
+                    "day_of_month", "is_month_start", "is_month_end", "week_of_month", "quarter_progress", "is_quarter_end",
+                    "promotion_weekend", "days_since_month_start"]
+
+
 def advanced_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """Opt-in store features: EWM, trend, differences, ratios, month and quarter position, weekend promotion."""
-    cols = ["date", "store_id", "sales", "quantity_sold", "profit", "customer_count", "is_holiday", "has_promotion",
-            "sales_ewm_7", "sales_ewm_14", "trend", "trend_squared", "sales_velocity", "sales_acceleration",
-            "sales_ratio_to_7d_avg", "sales_ratio_to_30d_avg", "sales_ratio_to_7d", "sales_ratio_to_30d",
-            "day_of_month", "is_month_start", "is_month_end", "week_of_month", "quarter_progress", "is_quarter_end",
-            "promotion_weekend", "days_since_month_start"]
-    return features.create_advanced_features(store_day(spark, root)).select(*cols)
+    return features.create_advanced_features(store_day(spark, root)).select(*ADVANCED_COLUMNS)
+
+
+def ungrouped_advanced_feature_table(spark: SparkSession, root: str, block_rows: int = 100_000) -> DataFrame:
+    """The same opt-in features with the whole store-day table as one series in (store_id, date) order."""
+    return features.create_advanced_features_ordered(store_day(spark, root), block_rows=block_rows).select(*ADVANCED_COLUMNS)
 
 
 def daily_units(spark: SparkSession, root: str) -> DataFrame:
