@@ -30,7 +30,7 @@ def nan_to_null(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None,
-               path: str | None = None, nanosecond_dates: bool = False) -> DataFrame:
+               path: str | list[str] | None = None, nanosecond_dates: bool = False) -> DataFrame:
     """Read a table with its declared schema, NaN turned into null.
 
     Files are combined by column name; a column absent from a file reads as
@@ -46,7 +46,7 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
     if nanosecond_dates:
         spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
         stored = StructType([StructField(f.name, LongType() if isinstance(f.dataType, DateType) else f.dataType) for f in schema.fields])
-    df = spark.read.schema(stored).parquet(path or table_path(root, name))
+    df = spark.read.schema(stored).load(path or table_path(root, name), format="parquet")
     if nanosecond_dates:
         days = {f.name: F.date_from_unix_date(F.floor(F.col(f.name) / (86_400 * 10**9)).cast("int")) for f in schema.fields if isinstance(f.dataType, DateType)}
         df = df.withColumns(days)
