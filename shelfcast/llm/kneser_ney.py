@@ -1,9 +1,9 @@
 """Language-model scores from an interpolated modified Kneser-Ney model.
 
-The model predicts the bytes of a text's words one after another, each from the ``order`` - 1
-bytes before it, so words that the training texts lack have a probability too.  N-grams are
-counted by Spark and kept in a shared folder as sorted arrays of 64-bit keys with their
-probabilities; workers map those files into memory and look n-grams up by binary search.
+The model predicts the words of a text one after another, each from the ``order`` - 1 words
+before it.  A word that the training texts lack is spelled byte by byte, so it has a probability
+too.  Workers count n-grams of word numbers, merge them by hash and keep them in a shared folder
+as sorted arrays; to score, they map those files into memory and search them.
 """
 
 from __future__ import annotations
@@ -12,21 +12,28 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import words as W
 from shelfcast.session import checkpoint_root, reliable_checkpoint
 
 END = 0x0A
-#: Keys of an n-gram: its length in the top byte, its bytes below.
-_TAG = 56
+#: Number of a word that the training texts lack.
+UNKNOWN = np.uint32(0xFFFFFFFF)
+#: Of an n-gram: its count; then as a context, the sum of counts of what follows and how many followers count 1, 2 and more.
+STATS = 5
+#: Stored numbers take one byte; an n-gram with one from here on has all of its numbers in a file of wide rows.
+WIDE = 255
+#: Rows on their way between tasks: n-grams of a bucket, or (size below 0) what a task stored.
+PARTS = "size int, bucket int, rows binary"
 
 
 def spelled(words: W.Words) -> tuple[np.ndarray, np.ndarray]:
@@ -42,17 +49,46 @@ def spelled(words: W.Words) -> tuple[np.ndarray, np.ndarray]:
     return out, texts
 
 
-def ngrams(data: np.ndarray, texts: np.ndarray, order: int) -> np.ndarray:
-    """The n-gram that ends at each byte; ends stand for what would lie before a text."""
-    keys = data.astype(np.uint64)
-    inner = np.arange(len(data)) - np.repeat(texts[:-1], np.diff(texts))
-    for back in range(1, order):
-        before = np.full(len(data), END, np.uint64)
-        before[back:] = np.where(inner[back:] >= back, data[:-back], END)
-        keys |= before << np.uint64(8 * back)
+def spelling_steps(words: W.Words) -> tuple[np.ndarray, np.ndarray]:
+    """Each spelled byte with the one before it as one number, and where each token starts."""
+    data, _ = spelled(words)
+    before = np.concatenate(([0x20], data[:-1])).astype(np.int64)
+    before[before == END] = 0x20
+    return before << 8 | data, np.flatnonzero(before == 0x20)
+
+
+def ngrams(tokens: np.ndarray, texts: np.ndarray, order: int, end: int) -> np.ndarray:
+    """The n-gram that ends at each token, one row for each of its words; ``end`` stands for what would lie before a text."""
+    inner = np.arange(len(tokens)) - np.repeat(texts[:-1], np.diff(texts))
+    out = np.full((order, len(tokens)), end, np.uint32)
+    for back in range(order):
+        out[order - 1 - back, back:] = np.where(inner[back:] >= back, tokens[:len(tokens) - back], end)
+    return out
+
+
+def keys_of(grams: np.ndarray) -> np.ndarray:
+    """64-bit hash of each column of word numbers."""
+    keys = np.zeros(grams.shape[1], np.uint64)
+    for row in grams:
+        keys = W.mix(keys + row + np.uint64(0x9E3779B97F4A7C15))
     return keys
 
 
+def buckets_of(grams: np.ndarray, buckets: int) -> np.ndarray:
+    """N-grams are dealt by their first two words, which keeps most contexts whole and spreads frequent words."""
+    return (keys_of(grams[:2]) % np.uint64(buckets)).astype(np.int32)
+
+
+def summed(rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Adds up the rows below the ``size`` word numbers of equal n-grams; gives their sorted keys too."""
+    keys = keys_of(rows[:size])
+    order, groups = W.grouped(keys)
+    if not len(groups):
+        return keys, rows
+    sums = np.add.reduceat(rows[size:, order], groups, axis=1, dtype=np.uint32)
+    return keys[order[groups]], np.concatenate((rows[:size, order[groups]], sums))
+
+
 class _Tally:
     """Counts by key, merged whenever the parts outgrow what is merged already."""
 
@@ -75,29 +111,24 @@ class _Tally:
         return merged
 
 
-def _count(order: int, most: int = 4_000_000):
-    """Counts of words (kind 0) and n-grams (kind 1) of a task's texts, given out early where they outgrow ``most``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies = [_Tally(), _Tally()]
+def _count_words(batches: Iterator[pa.RecordBatch], most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """Counts of words (kind 0), given out early where they outgrow ``most``, and of spelling steps (kind 1)."""
+    tally, steps = _Tally(), np.zeros(1 << 16, np.int64)
 
-        def out(kind: int) -> Iterator[pa.RecordBatch]:
-            keys, counts = tallies[kind].merge()
-            tallies[kind] = _Tally()
-            for i in range(0, len(keys), 50_000):
-                part = keys[i:i + 50_000]
-                yield pa.record_batch([pa.array(np.full(len(part), kind, np.int32)), pa.array(part.view(np.int64)), pa.array(counts[i:i + 50_000])], ["kind", "key", "n"])
+    def out(kind: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for i in range(0, len(keys), 50_000):
+            part = keys[i:i + 50_000]
+            yield pa.record_batch([pa.array(np.full(len(part), kind, np.int32)), pa.array(part.view(np.int64)), pa.array(counts[i:i + 50_000])], ["kind", "key", "n"])
 
-        for part in W.slices(batches, "text"):
-            words = W.words_of(part.column("text"), W.LOWER)
-            data, texts = spelled(words)
-            tallies[0].add(np.concatenate((words.hashes, np.full(len(part), END, np.uint64))))
-            tallies[1].add(ngrams(data, texts, order))
-            for kind in (0, 1):
-                if tallies[kind].merged > most:
-                    yield from out(kind)
-        yield from out(0)
-        yield from out(1)
-    return run
+    for part in W.slices(batches, "text"):
+        words = W.words_of(part.column("text"), W.LOWER)
+        tally.add(np.concatenate((words.hashes, np.full(len(part), END, np.uint64))))
+        steps += np.bincount(spelling_steps(words)[0], minlength=1 << 16)
+        if tally.merged > most:
+            yield from out(0, *tally.merge())
+            tally = _Tally()
+    yield from out(0, *tally.merge())
+    yield from out(1, np.flatnonzero(steps), steps[steps > 0])
 
 
 def _write(folder: str):
@@ -117,6 +148,20 @@ def _write(folder: str):
     return run
 
 
+def mapped(folder: str, name: str, kind: str) -> np.ndarray:
+    """A file mapped into memory; one of a remote store through a local copy without a name."""
+    store, path = fs.FileSystem.from_uri(folder)
+    if not store.get_file_info(f"{path}/{name}").size:
+        return np.zeros(0, kind)
+    if isinstance(store, fs.LocalFileSystem):
+        return np.asarray(np.memmap(f"{path}/{name}", kind, "r"))
+    with tempfile.TemporaryFile() as copy, store.open_input_stream(f"{path}/{name}") as file:
+        while block := file.read(8 << 20):
+            copy.write(block)
+        copy.flush()
+        return np.asarray(np.memmap(copy, kind, "r"))
+
+
 @dataclass(frozen=True)
 class SortedArray:
     """Files of sorted keys with values, in key order, in a folder that all workers reach."""
@@ -125,113 +170,278 @@ class SortedArray:
     names: tuple[str, ...]
 
     def open(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Keys and values of each file mapped into memory; those of a remote store through a local copy without a name."""
-        store, path = fs.FileSystem.from_uri(self.folder)
-
-        def mapped(name: str, kind: str) -> np.ndarray:
-            if isinstance(store, fs.LocalFileSystem):
-                return np.memmap(f"{path}/{name}", kind, "r")
-            with tempfile.TemporaryFile() as copy, store.open_input_stream(f"{path}/{name}") as file:
-                while block := file.read(8 << 20):
-                    copy.write(block)
-                copy.flush()
-                return np.memmap(copy, kind, "r")
+        """Keys and values of each file."""
+        return [(mapped(self.folder, f"{name}.keys", "<u8"), mapped(self.folder, f"{name}.values", "<f8")) for name in self.names]
 
-        return [(mapped(f"{name}.keys", "<u8"), mapped(f"{name}.values", "<f8")) for name in self.names]
 
-
-def look_up(files: list[tuple[np.ndarray, np.ndarray]], keys: np.ndarray) -> np.ndarray:
-    """Value of each key, NaN where there is none.  ``keys`` are sorted."""
-    out = np.full(len(keys), np.nan)
+def positions(files: list[tuple[np.ndarray, np.ndarray]], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each key among all held ones, which numbers the words, and its value; UNKNOWN and 0 where there is none."""
+    wanted, inverse = np.unique(keys, return_inverse=True)
+    places, found, first = np.full(len(wanted), UNKNOWN), np.zeros(len(wanted)), 0
     for held, values in files:
-        low, high = np.searchsorted(keys, held[0]), np.searchsorted(keys, held[-1], "right")
-        at = np.searchsorted(held, keys[low:high])
-        same = held[at] == keys[low:high]
-        out[low:high][same] = values[at[same]]
-    return out
-
-
-def save_sorted(table: DataFrame, name: str) -> SortedArray:
-    """Stores ``key`` (its 64 bits taken as unsigned) and ``value`` as sorted arrays below the checkpoint folder."""
-    root = checkpoint_root(table.sparkSession)
+        low, high = np.searchsorted(wanted, held[0]), np.searchsorted(wanted, held[-1], "right")
+        at = np.searchsorted(held, wanted[low:high])
+        same = held[at] == wanted[low:high]
+        places[low:high][same], found[low:high][same] = first + at[same], values[at[same]]
+        first += len(held)
+    return places[inverse], found[inverse]
+
+
+def numbered(words: W.Words, counts: list) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Number and training count of each token, where texts start in them, and the number of the end."""
+    texts = words.offsets + np.arange(len(words.offsets))
+    hashes = np.full(texts[-1] + 1, END, np.uint64)
+    hashes[np.arange(len(words.hashes)) + words.owner()] = words.hashes
+    places, seen = positions(counts, hashes)
+    return places[:-1], seen[:-1], texts, places[-1]
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A new folder below the checkpoint folder."""
+    root = checkpoint_root(spark)
     if root.startswith("/"):
         root = f"file://{root}"
     folder = f"{re.sub('^file:/(?!/)', 'file:///', root)}/{name}-{uuid.uuid4().hex}"
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path)
+    return folder
+
+
+def save_sorted(table: DataFrame, name: str) -> SortedArray:
+    """Stores ``key`` (its 64 bits taken as unsigned) and ``value`` as sorted arrays below the checkpoint folder."""
+    folder = new_folder(table.sparkSession, name)
     unsigned = F.col("key").bitwiseXOR(F.lit(-(1 << 63)))
     table = table.withColumn("_order", unsigned).repartitionByRange("_order").sortWithinPartitions("_order").select("key", F.col("value").cast("double").alias("value"))
     files = table.mapInArrow(_write(folder), "name string, n long").collect()
     return SortedArray(folder, tuple(sorted(f["name"] for f in files if f["n"])))
 
 
+def packed(rows: np.ndarray) -> bytes:
+    """Compresses 32-bit rows, the first of them sorted, byte plane by byte plane."""
+    rows = np.concatenate((np.diff(rows[:1], prepend=np.uint32(0)), rows[1:]))
+    planes = np.ascontiguousarray(rows).view(np.uint8).reshape(len(rows), -1, 4).transpose(0, 2, 1)
+    return rows.shape[1].to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(blob: bytes, height: int) -> np.ndarray:
+    n = int.from_bytes(blob[:8], "little")
+    planes = np.frombuffer(pa.decompress(blob[8:], 4 * height * n, "zstd", asbytes=True), np.uint8).reshape(height, 4, n)
+    rows = planes.transpose(0, 2, 1).copy().view(np.uint32).reshape(height, n)
+    rows[0] = np.cumsum(rows[0], dtype=np.uint32)
+    return rows
+
+
+class _Dealer:
+    """Adds up n-grams of one size and gives them out by bucket whenever they outgrow ``most``, and at the end."""
+
+    def __init__(self, size: int, buckets: int, most: int = 2_000_000):
+        self.size, self.buckets, self.most = size, buckets, most
+        self.held, self.waiting, self.merged = [], 0, 0
+
+    def add(self, rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+        self.held.append(rows)
+        self.waiting += rows.shape[1]
+        if self.waiting > max(self.most // 2, self.merged):
+            self.held = [summed(np.concatenate(self.held, axis=1), self.size)[1]]
+            self.waiting, self.merged = 0, self.held[0].shape[1]
+            if self.merged > self.most:
+                yield from self.give()
+
+    def give(self) -> Iterator[pa.RecordBatch]:
+        if not self.held:
+            return
+        rows = summed(np.concatenate(self.held, axis=1), self.size)[1]
+        self.held, self.waiting, self.merged = [], 0, 0
+        bucket = buckets_of(rows[:self.size], self.buckets)
+        # the second word only brings equal contexts together, so its low bits do
+        order = np.argsort(bucket.astype(np.uint64) << np.uint64(48) | rows[0].astype(np.uint64) << np.uint64(16) | rows[min(1, self.size - 1)] & np.uint64(0xFFFF))
+        rows, bucket = rows[:, order], bucket[order]
+        groups = np.flatnonzero(np.diff(bucket, prepend=-1))
+        ends = np.append(groups[1:], len(bucket))
+        for i in range(0, len(groups), 256):
+            blobs = [packed(rows[:, a:b]) for a, b in zip(groups[i:i + 256], ends[i:i + 256])]
+            yield pa.record_batch([pa.array(np.full(len(blobs), self.size, np.int32)), pa.array(bucket[groups[i:i + 256]]), pa.array(blobs, pa.binary())], ["size", "bucket", "rows"])
+
+
+def _count_ngrams(counts: SortedArray, order: int, buckets: int):
+    """N-grams of a task's texts with their counts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, dealer = counts.open(), _Dealer(order, buckets)
+        for part in W.slices(batches, "text"):
+            tokens, _, texts, end = numbered(W.words_of(part.column("text"), W.LOWER), files)
+            yield from dealer.add(np.concatenate((ngrams(tokens, texts, order, end), np.ones((1, len(tokens)), np.uint32))))
+        yield from dealer.give()
+    return run
+
+
+def _settle(folder: str, size: int, order: int, buckets: int):
+    """Adds up the n-grams of each bucket, stores them and hands on what they say about shorter ones.  Rows come sorted by bucket.
+
+    A repeated task writes the same names again.  The last row says what the task stored: how many
+    n-grams count 1, 2, 3, 4 and more, the sum of counts, then each bucket and its number of n-grams.
+    """
+    stats = 1 if size == order else STATS
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = fs.FileSystem.from_uri(folder)
+        task, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
+        name = f"{path}/{size}-{task:06d}"
+        totals, stored, height, shorter = np.zeros(6, np.int64), [], 0, _Dealer(size - 1, buckets)
+
+        def settle(bucket: int, blobs: list[bytes]) -> Iterator[pa.RecordBatch]:
+            nonlocal height
+            found, rows = summed(np.concatenate([unpacked(b, size + stats) for b in blobs], axis=1), size)
+            keys.write(found.tobytes())
+            values.write(np.ascontiguousarray(np.minimum(rows[size:], WIDE).T.astype(np.uint8)).tobytes())
+            large = np.flatnonzero((rows[size:] >= WIDE).any(axis=0))
+            wide.write(np.ascontiguousarray(np.concatenate((large[None] + height, rows[size:, large])).T.astype(np.int64)).tobytes())
+            height += len(found)
+            stored.extend((bucket, len(found)))
+            n = rows[size]
+            totals[:5] += np.bincount(np.minimum(n, 5), minlength=6)[1:]
+            totals[5] += n.sum(dtype=np.int64)
+            if size > 1:
+                rows = rows[:, n > 0]
+                n, zero = rows[size], np.zeros(rows.shape[1], np.uint32)
+                after = np.stack((*rows[1:size], zero + 1, zero, zero, zero, zero))
+                before = np.stack((*rows[:size - 1], zero, n, n == 1, n == 2, n > 2)).astype(np.uint32)
+                yield from shorter.add(np.concatenate((after, before), axis=1))
+
+        with ExitStack() as opened:
+            keys, values, wide = (opened.enter_context(store.open_output_stream(f"{name}.{part}.{attempt}")) for part in ("keys", "values", "wide"))
+            last, waiting = None, []
+            for batch in batches:
+                told = np.asarray(batch.column("size")) < 0
+                if told.any():
+                    yield batch.filter(pa.array(told))
+                for bucket, blob, skip in zip(batch.column("bucket").to_pylist(), batch.column("rows"), told):
+                    if skip:
+                        continue
+                    if bucket != last and waiting:
+                        yield from settle(last, waiting)
+                        waiting = []
+                    last = bucket
+                    waiting.append(blob.as_py())
+            if waiting:
+                yield from settle(last, waiting)
+        yield from shorter.give()
+        for part in ("keys", "values", "wide"):
+            store.move(f"{name}.{part}.{attempt}", f"{name}.{part}")
+        if stored:
+            yield pa.record_batch([pa.array([-size], pa.int32()), pa.array([task], pa.int32()), pa.array([np.concatenate((totals, stored)).astype(np.int64).tobytes()], pa.binary())], ["size", "bucket", "rows"])
+    return run
+
+
+@dataclass(frozen=True)
+class NgramTable:
+    """Stored n-grams of one size.  ``places`` has the file, first row and end of each bucket."""
+
+    folder: str
+    size: int
+    stats: int
+    names: tuple[str, ...]
+    places: np.ndarray
+
+    def open(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Keys, numbers and wide rows (led by the number of the row they stand for) of each file."""
+        return [(mapped(self.folder, f"{name}.keys", "<u8"), mapped(self.folder, f"{name}.values", "u1").reshape(-1, self.stats),
+                 mapped(self.folder, f"{name}.wide", "<i8").reshape(-1, self.stats + 1)) for name in self.names]
+
+    def find(self, files: list[tuple[np.ndarray, np.ndarray, np.ndarray]], grams: np.ndarray) -> np.ndarray:
+        """What is stored of each n-gram, zeros where there is none."""
+        out = np.zeros((grams.shape[1], self.stats), np.int64)
+        keys, bucket = keys_of(grams), buckets_of(grams, len(self.places))
+        order = np.lexsort((keys, bucket))
+        keys, bucket = keys[order], bucket[order]
+        groups = np.flatnonzero(np.concatenate((bucket[:1] == bucket[:1], bucket[1:] != bucket[:-1])))
+        for a, b in zip(groups, np.append(groups[1:], len(keys))):
+            file, first, end = self.places[bucket[a]]
+            if first == end:
+                continue
+            keys_held, values, wide = files[file]
+            held = keys_held[first:end]
+            at = np.minimum(np.searchsorted(held, keys[a:b]), len(held) - 1)
+            same = held[at] == keys[a:b]
+            rows = first + at[same]
+            found = values[rows].astype(np.int64)
+            if len(large := np.flatnonzero((found == WIDE).any(axis=1))):
+                found[large] = wide[np.searchsorted(wide[:, 0], rows[large]), 1:]
+            out[order[a:b][same]] = found
+        return out
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """``probabilities``: log10 probability by n-gram; ``backoffs``: log10 weight by context; ``counts``: training count by word."""
+    """``tables`` and ``discounts`` (of counts 0, 1, 2 and more) by size of n-gram; ``root``: what is known of the empty context; ``spelling``: log10 probability by spelling step; ``counts``: training count by word."""
 
     order: int
-    probabilities: SortedArray
-    backoffs: SortedArray
+    tables: tuple[NgramTable, ...]
+    discounts: np.ndarray
+    root: np.ndarray
+    spelling: np.ndarray
     counts: SortedArray
     tokens: int
     types: int
 
 
-def fit_language_model(documents: DataFrame, text: str = "text", order: int = 6) -> LanguageModel:
-    """Counts the texts and stores the model.  ``order`` is 2 to 7 bytes.
+def fit_language_model(documents: DataFrame, text: str = "text", order: int = 3) -> LanguageModel:
+    """Counts the texts and stores the model.  ``order`` is at least 2 words.
 
     Discounts follow the counts of n-grams seen once to four times; lower orders count the
-    different bytes before an n-gram instead of its occurrences.  Null texts count as empty.
+    different words before an n-gram instead of its occurrences.  Null texts count as empty.
     """
-    if not 2 <= order <= 7:
-        raise ValueError("order must lie between 2 and 7")
-    counted = documents.select(F.col(text).alias("text")).mapInArrow(_count(order), "kind int, key long, n long")
-    counted = reliable_checkpoint(counted.groupBy("kind", "key").agg(F.sum("n").alias("n")))
-    counts = counted.where("kind = 0").select("key", F.col("n").alias("value"))
-    totals = counts.agg(F.sum("value"), F.count("*")).first()
-    levels = {order: counted.where("kind = 1").select("key", "n")}
-    for size in range(order - 1, 0, -1):
-        levels[size] = reliable_checkpoint(levels[size + 1].groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * size) - 1)).alias("key")).agg(F.count("*").alias("n")))
-    probabilities, backoffs, lower = None, None, None
+    if order < 2:
+        raise ValueError("order must be at least 2")
+    texts = documents.select(F.col(text).alias("text"))
+    counted = reliable_checkpoint(texts.mapInArrow(_count_words, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n")))
+    words = counted.where("kind = 0").select("key", F.col("n").alias("value"))
+    totals = words.agg(F.sum("value"), F.count("*")).first()
+    tokens, types = int(totals[0] or 0), int(totals[1])
+    if types >= UNKNOWN:
+        raise ValueError("too many different words")
+    counts = save_sorted(words, "counts")
+    steps = np.ones(1 << 16)
+    for r in counted.where("kind = 1").collect():
+        steps[r["key"]] += r["n"]
+    steps = steps.reshape(256, 256)
+    spelling = np.log10(steps / steps.sum(axis=1, keepdims=True)).ravel()
+    # about a million n-grams meet in one bucket
+    buckets, folder = min(max(1024, tokens // 1_000_000), 1 << 16), new_folder(documents.sparkSession, "ngrams")
+    parts = texts.mapInArrow(_count_ngrams(counts, order, buckets), PARTS)
+    for size in range(order, 0, -1):
+        parts = parts.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_settle(folder, size, order, buckets), PARTS)
+    told = sorted((-r["size"], r["bucket"], bytes(r["rows"])) for r in parts.collect())
+    tables, discounts, root = [], np.zeros((order + 1, 4)), np.zeros(STATS, np.int64)
     for size in range(1, order + 1):
-        level = levels[size]
-        seen = level.agg(*(F.count_if(F.col("n") == i).alias(f"n{i}") for i in range(1, 5))).first()
-        n1, n2, n3, n4 = (max(1, seen[f"n{i}"]) for i in range(1, 5))
+        names, places, seen = [], np.zeros((buckets, 3), np.int64), np.zeros(6, np.int64)
+        for _, task, blob in (t for t in told if t[0] == size):
+            row = np.frombuffer(blob, np.int64)
+            seen += row[:6]
+            bucket, n = row[6::2], row[7::2]
+            places[bucket] = np.stack((np.full(len(n), len(names)), np.cumsum(n) - n, np.cumsum(n)), axis=1)
+            names.append(f"{size}-{task:06d}")
+        tables.append(NgramTable(folder, size, 1 if size == order else STATS, tuple(names), places))
+        n1, n2, n3, n4 = (max(1, int(n)) for n in seen[:4])
         y = n1 / (n1 + 2 * n2)
-        one, two, more = (min(max(d, 0.05), i - 0.05) for i, d in ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3)))
-        cut = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
-        level = level.withColumn("cut", cut).withColumn("context", F.shiftright("key", 8))
-        contexts = level.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("backoff"))
-        level = level.join(contexts, "context")
-        if lower is None:
-            below = level.withColumn("below", F.lit(1 / 256))
-        else:
-            below = level.withColumn("suffix", F.col("key").bitwiseAND(F.lit((1 << 8 * (size - 1)) - 1))).join(lower.select(F.col("key").alias("suffix"), F.col("p").alias("below")), "suffix")
-        lower = reliable_checkpoint(below.select("key", ((F.col("n") - F.col("cut")) / F.col("total") + F.col("backoff") * F.col("below")).alias("p")))
-        tag = F.lit(size << _TAG)
-        found = lower.select(F.col("key").bitwiseOR(tag).alias("key"), F.log10("p").alias("value"))
-        weights = contexts.select(F.col("context").bitwiseOR(tag).alias("key"), F.log10("backoff").alias("value"))
-        probabilities = found if probabilities is None else probabilities.unionByName(found)
-        backoffs = weights if backoffs is None else backoffs.unionByName(weights)
-    return LanguageModel(order, save_sorted(probabilities, "probabilities"), save_sorted(backoffs, "backoffs"), save_sorted(counts, "counts"), int(totals[0] or 0), int(totals[1]))
-
-
-def log_probabilities(keys: np.ndarray, order: int, probabilities: list, backoffs: list) -> np.ndarray:
-    """log10 probability of the last byte of each n-gram, backing off to shorter ones until one is known.  ``keys`` are distinct."""
-    out, open_ = np.zeros(len(keys)), np.arange(len(keys))
-    for size in range(order, 0, -1):
-        part = keys[open_] & np.uint64((1 << 8 * size) - 1)
-        tag = np.uint64(size << _TAG)
-        sort = np.argsort(part)
-        found, weight = np.empty(len(part)), np.empty(len(part))
-        found[sort] = look_up(probabilities, part[sort] | tag)
-        weight[sort] = look_up(backoffs, part[sort] >> np.uint64(8) | tag)
-        known = ~np.isnan(found)
-        out[open_[known]] += found[known]
-        out[open_[~known]] += np.nan_to_num(weight[~known])
-        open_ = open_[~known]
-    out[open_] -= np.log10(256)
-    return out
+        discounts[size, 1:] = [min(max(d, 0.05), i - 0.05) for i, d in ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3))]
+        if size == 1:
+            root = np.array([0, seen[5], seen[0], seen[1], seen[2:5].sum()])
+    return LanguageModel(order, tuple(tables), discounts, root, spelling, counts, tokens, types)
+
+
+def log_probabilities(grams: np.ndarray, spelled: np.ndarray, model: LanguageModel, files: list) -> np.ndarray:
+    """log10 probability of the last word of each n-gram, given that of its spelling."""
+    seen, unseen = np.zeros(grams.shape[1]), np.ones(grams.shape[1])
+    for size in range(1, model.order + 1):
+        part = grams[model.order - size:]
+        n = model.tables[size - 1].find(files[size - 1], part)[:, 0]
+        context = model.tables[size - 2].find(files[size - 2], part[:-1]) if size > 1 else np.broadcast_to(model.root, (len(n), STATS))
+        cut, total = model.discounts[size], np.maximum(context[:, 1], 1)
+        weight = np.where(context[:, 1] > 0, context[:, 2:] @ cut[1:] / total, 1.0)
+        seen = (n - cut[np.minimum(n, 3)]) / total + weight * seen
+        unseen = weight * unseen
+    with np.errstate(divide="ignore"):
+        return np.logaddexp(np.log(seen), np.log(unseen) + spelled * np.log(10)) / np.log(10)
 
 
 def score_texts(documents: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -245,19 +455,17 @@ def score_texts(documents: DataFrame, model: LanguageModel, doc_id: str = "doc_i
     kind = rows.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        probabilities, backoffs, counts = (a.open() for a in (model.probabilities, model.backoffs, model.counts))
+        counts, files = model.counts.open(), [t.open() for t in model.tables]
         floor = np.log10(float(model.tokens + 1)) + np.log10(float(model.types + 1))
-        for part in W.slices(batches, "text"):
+        for part in W.slices(batches, "text", 4 * W.SLICE_BYTES):
             words = W.words_of(part.column("text"), W.LOWER)
-            data, texts = spelled(words)
-            keys, inverse = np.unique(ngrams(data, texts, model.order), return_inverse=True)
-            score = np.add.reduceat(log_probabilities(keys, model.order, probabilities, backoffs)[inverse], texts[:-1])
-            keys, inverse = np.unique(np.append(words.hashes, np.uint64(END)), return_inverse=True)
-            seen = np.nan_to_num(look_up(counts, keys))[inverse]
-            base, known = (np.concatenate(([0.0], np.cumsum(x[:-1])))[words.offsets] for x in (np.log10(seen + 1), seen > 0))
-            tokens = np.diff(words.offsets) + 1
-            base = np.diff(base) + np.log10(seen[-1] + 1) - tokens * floor
-            known = (np.diff(known) + (seen[-1] > 0)).astype(np.int64)
+            numbers, seen, texts, end = numbered(words, counts)
+            steps, starts = spelling_steps(words)
+            spelled = np.add.reduceat(model.spelling[steps], starts)
+            score = np.add.reduceat(log_probabilities(ngrams(numbers, texts, model.order, end), spelled, model, files), texts[:-1])
+            tokens = np.diff(texts)
+            base = np.add.reduceat(np.log10(seen + 1), texts[:-1]) - tokens * floor
+            known = np.add.reduceat((seen > 0).astype(np.int64), texts[:-1])
             yield pa.record_batch([part.column("doc_id"), pa.array(tokens), pa.array(known), pa.array(base), pa.array(score), pa.array(10 ** np.minimum(-score / tokens, 300))], ["doc_id", "n_tokens", "n_known", "base_score", "score", "perplexity"])
 
     return rows.mapInArrow(run, f"doc_id {kind}, n_tokens long, n_known long, base_score double, score double, perplexity double")

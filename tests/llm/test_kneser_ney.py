@@ -2,7 +2,6 @@ import math
 import re
 from collections import Counter
 
-import numpy as np
 import pytest
 
 from shelfcast.llm import kneser_ney as K
@@ -32,11 +31,66 @@ def test_base_scores_follow_token_counts(spark, model):
     assert (model.tokens, model.types) == (n, v)
 
 
-def test_probabilities_of_all_next_bytes_sum_to_one(model):
-    files = model.probabilities.open(), model.backoffs.open()
-    for context in (b"the", b"\n\n\n", b" ca", b"zzz", b"sat"):
-        keys = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)], np.uint64)
-        assert (10 ** K.log_probabilities(keys, 4, *files)).sum() == pytest.approx(1)
+def by_hand(order):
+    """The model's formula over plain dictionaries: probability of a word after a context, without its spelling, and the spelling's weight."""
+    grams = Counter()
+    for t in TEXTS:
+        padded = ["\n"] * (order - 1) + tokens(t)
+        grams.update(tuple(padded[i:i + order]) for i in range(len(padded) - order + 1))
+    levels = {order: grams}
+    for size in range(order - 1, 0, -1):
+        levels[size] = Counter(g[1:] for g in levels[size + 1])
+
+    def probability(gram):
+        seen, unseen = 0.0, 1.0
+        for size in range(1, order + 1):
+            n = [max(1, sum(c == i for c in levels[size].values())) for i in range(5)]
+            y = n[1] / (n[1] + 2 * n[2])
+            cut = [0] + [min(max(i - (i + 1) * y * n[i + 1] / n[i], 0.05), i - 0.05) for i in (1, 2, 3)]
+            part = gram[order - size:]
+            after = [c for g, c in levels[size].items() if g[:-1] == part[:-1]]
+            if after:
+                weight = sum(cut[min(c, 3)] for c in after) / sum(after)
+                c = levels[size][part]
+                seen, unseen = (c - cut[min(c, 3)]) / sum(after) + weight * seen, weight * unseen
+        return seen, unseen
+    return probability
+
+
+def test_scores_equal_the_formula_by_hand(spark, model):
+    probability = by_hand(4)
+    tests = ["the cat sat on the log", "a dog sat on a zebra", "", "mat the on sat cat the"]
+    step = model.spelling.reshape(256, 256)
+    for r in K.score_texts(spark.createDataFrame(list(enumerate(tests)), "doc_id long, text string"), model).collect():
+        padded, want = ["\n"] * 3 + tokens(tests[r.doc_id]), 0
+        for i in range(len(padded) - 3):
+            seen, unseen = probability(tuple(padded[i:i + 4]))
+            letters = b" " + padded[i + 3].encode() + b" " * (padded[i + 3] != "\n")
+            want += math.log10(seen + unseen * 10 ** sum(step[a, b] for a, b in zip(letters, letters[1:])))
+        assert r.score == pytest.approx(want)
+
+
+def test_probabilities_of_all_next_words_sum_to_one():
+    probability = by_hand(4)
+    words = {w for t in TEXTS for w in tokens(t)}
+    for context in (("\n", "\n", "the"), ("cat", "sat", "on"), ("no", "such", "words")):
+        parts = [probability((*context, w)) for w in words]
+        assert sum(p for p, _ in parts) + parts[0][1] == pytest.approx(1)
+
+
+def test_frequent_words_keep_their_counts(spark):
+    train = spark.createDataFrame([("a b " * 300 + "c",)], "text string")
+    model = K.fit_language_model(train, order=2)
+    numbers, seen, texts, end = K.numbered(K.W.words_of(K.pa.array(["a b a c"]), K.W.LOWER), model.counts.open())
+    top = model.tables[1]
+    assert top.find(top.open(), K.ngrams(numbers, texts, 2, end))[:, 0].tolist() == [1, 300, 299, 0, 1]
+
+
+def test_a_word_depends_on_the_word_before_the_last(spark):
+    train = spark.createDataFrame([("red elephants run",), ("blue elephants sleep",)] * 20, "text string")
+    tests = spark.createDataFrame([(0, "red elephants run"), (1, "red elephants sleep"), (2, "x" * 2000)], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in K.score_texts(tests, K.fit_language_model(train)).collect()}
+    assert score[0] > score[1] + 1 and math.isfinite(score[2])
 
 
 def test_no_training_text(spark):
