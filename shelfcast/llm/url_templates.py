@@ -1,8 +1,7 @@
 """URL filter: host rules, and a tree of path templates judged by labelled pages.
 
-Below each host the path segments form a tree.  A segment that is rare among its siblings is
-variable and becomes a wildcard; a frequent one whose labelled pages look like those of its
-siblings is merged with them.  The templates that remain are rejected when their smoothed share
+Below each host the path segments form a tree.  A segment with too few labelled pages to judge
+becomes a wildcard; one whose labelled pages look like those of its siblings is merged with them.  The templates that remain are rejected when their smoothed share
 of bad pages is high.
 """
 
@@ -37,25 +36,25 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Col
     return name, verdict
 
 
-def path_templates(paths: DataFrame, depth: int = 4, share: float = 0.05, z: float = 2.0) -> DataFrame:
+def path_templates(paths: DataFrame, depth: int = 4, least: int = 10, z: float = 2.0) -> DataFrame:
     """Templates of ``paths`` (``host``, ``path``, ``pages``, ``labelled``, ``bad``): adds ``template``.
 
-    At each of ``depth`` levels a segment stays literal if it has at least ``share`` of its siblings'
-    pages and its rate of bad pages differs from theirs by ``z`` standard errors.  Other frequent
-    segments become ``+`` and rare ones ``*``; what lies deeper becomes ``**``.
+    At each of ``depth`` levels a segment stays literal if it has at least ``least`` labelled
+    pages and its rate of bad pages differs from its siblings' by ``z`` standard errors.  Others
+    with as many become ``+`` and those with fewer ``*``; what lies deeper becomes ``**``.
     """
     segments = F.split(F.regexp_replace("path", "^/", ""), "/")
     level = paths.withColumn("template", F.lit(""))
     for i in range(depth):
         rows = level.withColumn("segment", F.get(segments, F.lit(i)))
-        child = rows.where("segment is not null").groupBy("host", "template", "segment").agg(*(F.sum(c).alias(c) for c in ("pages", "labelled", "bad")))
-        parent = child.groupBy("host", "template").agg(*(F.sum(c).alias(f"all_{c}") for c in ("pages", "labelled", "bad")))
+        child = rows.where("segment is not null").groupBy("host", "template", "segment").agg(*(F.sum(c).alias(c) for c in ("labelled", "bad")))
+        parent = child.groupBy("host", "template").agg(*(F.sum(c).alias(f"all_{c}") for c in ("labelled", "bad")))
         rest, rate = F.col("all_labelled") - F.col("labelled"), F.col("all_bad") / F.col("all_labelled")
         gap = F.abs(F.try_divide("bad", "labelled") - F.try_divide(F.col("all_bad") - F.col("bad"), rest))
         error = F.sqrt(rate * (1 - rate) * (1 / F.col("labelled") + 1 / rest))
         apart = F.when((F.col("labelled") > 0) & (rest > 0), gap > z * error).otherwise(False)
-        frequent = child.join(parent, ["host", "template"]).where(F.col("pages") >= share * F.col("all_pages"))
-        names = frequent.select("host", "template", "segment", F.when(apart, F.col("segment")).otherwise("+").alias("name"))
+        judged = child.join(parent, ["host", "template"]).where(F.col("labelled") >= least)
+        names = judged.select("host", "template", "segment", F.when(apart, F.col("segment")).otherwise("+").alias("name"))
         named = rows.join(names, ["host", "template", "segment"], "left")
         step = F.when(F.col("segment").isNull(), "").otherwise(F.concat(F.lit("/"), F.coalesce("name", F.lit("*"))))
         level = reliable_checkpoint(named.withColumn("template", F.concat("template", step)).select(*paths.columns, "template"))

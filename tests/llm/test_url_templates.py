@@ -17,6 +17,19 @@ def test_rules_parts_and_templates(spark):
     assert all(got[100 + i].verdict == ("block" if i % 2 else "allow") for i in range(400))
 
 
+def judged(spark, urls):
+    """Verdicts by url; the made-up label of every second url follows its mark."""
+    pages = spark.createDataFrame([(i, u) for i, (u, _) in enumerate(urls)], "page_id long, url string")
+    got = filter_urls(pages, spark.createDataFrame(urls[::2], "url string, bad int"), {})
+    return [r.verdict for r in got.orderBy("page_id").collect()]
+
+
+def test_each_of_many_sections_is_judged_by_its_own_pages(spark):
+    few_bad = [(f"http://a.org/part{i % 41}/{i}", int(i % 41 == 7)) for i in range(41 * 60)]
+    few_clean = [(f"http://b.org/part{i % 41}/{i}", int(i % 41 != 7)) for i in range(41 * 60)]
+    assert judged(spark, few_bad + few_clean) == ["block" if bad else "allow" for _, bad in few_bad + few_clean]
+
+
 def test_empty_tables(spark):
     pages = spark.createDataFrame([], "page_id long, url string")
     assert filter_urls(pages, spark.createDataFrame([], "url string, bad int"), {}).collect() == []
