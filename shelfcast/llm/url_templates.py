@@ -36,29 +36,37 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Col
     return name, verdict
 
 
-def path_templates(paths: DataFrame, depth: int = 4, least: int = 10, z: float = 2.0) -> DataFrame:
+def path_templates(paths: DataFrame, least: int = 10, z: float = 2.0) -> DataFrame:
     """Templates of ``paths`` (``host``, ``path``, ``pages``, ``labelled``, ``bad``): adds ``template``.
 
-    At each of ``depth`` levels a segment stays literal if it has at least ``least`` labelled
-    pages and its rate of bad pages differs from its siblings' by ``z`` standard errors.  Others
-    with as many become ``+`` and those with fewer ``*``; what lies deeper becomes ``**``.
+    A branch is split by its next segment as long as it has more than ``least`` labelled pages, good
+    and bad ones.  There a segment stays literal if it has at least ``least`` labelled pages and its
+    rate of bad pages differs from its siblings' by ``z`` standard errors.  Others with as many
+    become ``+`` and those with fewer ``*``.  Below the last split, one segment is ``*`` and more are ``**``.
     """
     segments = F.split(F.regexp_replace("path", "^/", ""), "/")
-    level = paths.withColumn("template", F.lit(""))
-    for i in range(depth):
+    level, done, i = paths.withColumn("template", F.lit("")), None, 0
+    while True:
         rows = level.withColumn("segment", F.get(segments, F.lit(i)))
         child = rows.where("segment is not null").groupBy("host", "template", "segment").agg(*(F.sum(c).alias(c) for c in ("labelled", "bad")))
         parent = child.groupBy("host", "template").agg(*(F.sum(c).alias(f"all_{c}") for c in ("labelled", "bad")))
+        parent = parent.where((F.col("all_labelled") > least) & (F.col("all_bad") > 0) & (F.col("all_bad") < F.col("all_labelled")))
         rest, rate = F.col("all_labelled") - F.col("labelled"), F.col("all_bad") / F.col("all_labelled")
         gap = F.abs(F.try_divide("bad", "labelled") - F.try_divide(F.col("all_bad") - F.col("bad"), rest))
         error = F.sqrt(rate * (1 - rate) * (1 / F.col("labelled") + 1 / rest))
         apart = F.when((F.col("labelled") > 0) & (rest > 0), gap > z * error).otherwise(False)
-        judged = child.join(parent, ["host", "template"]).where(F.col("labelled") >= least)
+        judged = child.where(F.col("labelled") >= least).join(parent, ["host", "template"])
         names = judged.select("host", "template", "segment", F.when(apart, F.col("segment")).otherwise("+").alias("name"))
-        named = rows.join(names, ["host", "template", "segment"], "left")
-        step = F.when(F.col("segment").isNull(), "").otherwise(F.concat(F.lit("/"), F.coalesce("name", F.lit("*"))))
-        level = reliable_checkpoint(named.withColumn("template", F.concat("template", step)).select(*paths.columns, "template"))
-    return level.withColumn("template", F.when(F.size(segments) > depth, F.concat("template", F.lit("/**"))).otherwise(F.col("template")))
+        named = rows.join(parent.select("host", "template", F.lit(True).alias("split")), ["host", "template"], "left").join(names, ["host", "template", "segment"], "left")
+        split = F.col("split").isNotNull() & F.col("segment").isNotNull()
+        left = F.size(segments) - i
+        step = F.when(split, F.concat(F.lit("/"), F.coalesce("name", F.lit("*")))).when(left > 1, "/**").when(left == 1, "/*").otherwise("")
+        level = reliable_checkpoint(named.select(*paths.columns, F.concat("template", step).alias("template"), split.alias("split")))
+        ended = level.where("not split").drop("split")
+        done = ended if done is None else done.unionByName(ended)
+        level, i = level.where("split").drop("split"), i + 1
+        if level.isEmpty():
+            return done
 
 
 def filter_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str], page_id: str = "page_id", url: str = "url",

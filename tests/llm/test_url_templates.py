@@ -30,6 +30,12 @@ def test_each_of_many_sections_is_judged_by_its_own_pages(spark):
     assert judged(spark, few_bad + few_clean) == ["block" if bad else "allow" for _, bad in few_bad + few_clean]
 
 
+def test_bad_branches_are_found_at_any_depth(spark):
+    urls = [(f"http://a.org/{2020 + i % 3}/{i % 5}/x/y/z/{'casino' if i % 4 < 1 else 'sport'}/{i}", int(i % 4 < 1)) for i in range(0, 1200)]
+    urls = urls[::4] + urls[1::4]
+    assert judged(spark, urls) == ["block" if bad else "allow" for _, bad in urls]
+
+
 def test_empty_tables(spark):
     pages = spark.createDataFrame([], "page_id long, url string")
     assert filter_urls(pages, spark.createDataFrame([], "url string, bad int"), {}).collect() == []
