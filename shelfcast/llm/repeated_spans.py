@@ -1,9 +1,10 @@
 """Removal of long word sequences that occur more than once in a corpus.
 
-The runs of ``span`` consecutive words are the edges of a De Bruijn graph.  Consecutive edges
-that share the same smallest ``seed``-word hash form one path, and a path travels as one row.
-Rows meet by that hash, so equal edges always meet, and the coordinates kept with each path
-turn the repeated ones back into word positions of their documents.
+The runs of ``span`` consecutive words are called edges and compared by hash.  Consecutive edges
+that share the same smallest ``seed``-word hash, their anchor, form one path, and a path travels
+as one row.  Rows meet by anchor, so equal edges always meet; where very many edges share an
+anchor, each meets by its own hash instead.  The coordinates kept with each path turn the
+repeated ones back into word positions of their documents.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ PATHS = "anchor long, text_key long, place long, hashes binary"
 MARKS = "text_key long, place long"
 #: A place packs the first edge of a path and its number of edges.
 LENGTH_BITS = 16
-_HASH_BYTES = 6
+_HASH_BYTES = 8
 
 
 def _cut(flags: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -57,17 +58,52 @@ def _long(x: np.ndarray) -> pa.Array:
     return pa.array(x.astype(np.uint64).view(np.int64))
 
 
-def _paths(span: int, seed: int):
+def _anchors(words: W.Words, first: np.ndarray, span: int, seed: int) -> np.ndarray:
+    """Smallest ``seed``-word hash of the edges that start at ``first``."""
+    seeds = np.full(len(words.hashes), np.iinfo(np.uint64).max, np.uint64)
+    hashes, at = W.runs(words, seed)
+    seeds[at] = hashes
+    return _least_of(seeds, span - seed + 1)[first]
+
+
+def _anchor_counts(span: int, seed: int, few: int = 16, most: int = 2_000_000):
+    """Number of different edges by anchor in each slice, added up; anchors with under ``few`` at a time are left out."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, waiting = [], 0
+
+        def out() -> pa.RecordBatch:
+            anchors, counts = (np.concatenate(x) for x in zip(*held))
+            order, groups = W.grouped(anchors)
+            sums = np.add.reduceat(counts[order], groups)
+            return pa.record_batch([_long(anchors[order[groups]][sums >= few]), pa.array(sums[sums >= few])], ["anchor", "n"])
+
+        for part in W.slices(batches, "text"):
+            words = W.words_of(part.column("text"))
+            edges, first = W.runs(words, span)
+            if not len(edges):
+                continue
+            order, groups = W.grouped(edges)
+            anchors = np.sort(_anchors(words, first[order[groups]], span, seed))
+            at = np.flatnonzero(np.concatenate(([True], anchors[1:] != anchors[:-1])))
+            held.append((anchors[at], np.diff(np.append(at, len(anchors)))))
+            waiting += len(at)
+            if waiting > most:
+                yield out()
+                held, waiting = [], 0
+        if held:
+            yield out()
+    return run
+
+
+def _paths(span: int, seed: int, crowded: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in W.slices(batches, "text"):
             words = W.words_of(part.column("text"))
             edges, first = W.runs(words, span)
             if not len(edges):
                 continue
-            seeds = np.full(len(words.hashes), np.iinfo(np.uint64).max, np.uint64)
-            hashes, at = W.runs(words, seed)
-            seeds[at] = hashes
-            anchors = _least_of(seeds, span - seed + 1)[first]
+            anchors = _anchors(words, first, span, seed)
+            anchors = np.where(np.isin(anchors, crowded), edges, anchors)
             owner = words.owner()[first]
             place = first - words.offsets[owner]
             keys = np.asarray(part.column("text_key")).view(np.uint64)[owner]
@@ -125,16 +161,19 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = {c: now[c][wait] for c in now}
 
 
-def repeated_places(documents: DataFrame, text: str = "text", span: int = 35, seed: int = 8) -> DataFrame:
+def repeated_places(documents: DataFrame, text: str = "text", span: int = 35, seed: int = 8, crowd: int = 10_000) -> DataFrame:
     """Where each text repeats what stands elsewhere: ``text_key`` (xxhash64 of the text) and ``places``.
 
     A place is ``first << 16 | n``: the ``n`` runs of ``span`` words that start at word ``first``
-    and following ones also start somewhere else, in the same or another document.
+    and following ones also start somewhere else, in the same or another document.  Anchors with
+    ``crowd`` or more edges do not gather them in one task.
     """
     if not 0 < seed <= span:
         raise ValueError("seed must lie between 1 and span")
     texts = documents.select(F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
-    paths = texts.mapInArrow(_paths(span, seed), PATHS)
+    counts = texts.mapInArrow(_anchor_counts(span, seed), "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    crowded = np.array([r["anchor"] for r in counts.where(F.col("n") >= crowd).collect()], np.int64).view(np.uint64)
+    paths = texts.mapInArrow(_paths(span, seed, crowded), PATHS)
     marks = paths.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_meet, MARKS)
     return marks.groupBy("text_key").agg(F.collect_set("place").alias("places"))
 

@@ -42,6 +42,29 @@ def test_equals_a_count_of_every_run(spark, monkeypatch):
     assert got == dict(enumerate(brute(texts, 12)))
 
 
+def test_edges_around_a_common_passage_are_spread(spark):
+    rng = np.random.default_rng(5)
+    word = lambda n: [f"w{x}" for x in rng.integers(0, 10**6, n)]
+    passage = word(15)
+    texts = [" ".join(word(20) + passage + word(20)) for _ in range(300)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    rows = []
+    paths = R._paths
+
+    def watched(span, seed, crowded):
+        rows.append(len(crowded))
+        return paths(span, seed, crowded)
+
+    R._paths = watched
+    try:
+        places = R.repeated_places(docs, span=12, seed=4, crowd=1000).collect()
+    finally:
+        R._paths = paths
+    assert rows[0] > 0
+    # the four runs of 12 words inside the passage repeat, those around it do not
+    assert len(places) == 300 and all(sum(p & 0xFFFF for p in r.places) == 4 for r in places)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert R.remove_repeated_spans(docs).collect() == []
