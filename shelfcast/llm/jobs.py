@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from shelfcast.llm.chunked_bpe import encode_texts
 from shelfcast.llm.hash_ring import ring_shards
 from shelfcast.llm.kneser_ney import fit_language_model, score_texts
+from shelfcast.llm.middle_filling import fill_in_middle, output_digests
 from shelfcast.llm.near_duplicates import near_duplicates
+from shelfcast.llm.norm_buckets import top_products
 from shelfcast.llm.pseudonyms import pseudonymise
 from shelfcast.llm.repeated_spans import remove_repeated_spans
+from shelfcast.llm.stratified_search import search_documents
 from shelfcast.llm.string_tiling import find_benchmark_items
 from shelfcast.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from shelfcast.llm.url_templates import filter_urls, path_of
@@ -106,3 +109,26 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     rows = table(spark, root, "documents").select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
     return ring_shards(rows, [F.col("doc_id"), F.col("text_crc32")], 8).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def middle_filled_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's fill-in-middle output and of the text restored from it."""
+    outputs = fill_in_middle(table(spark, root, "documents"))
+    return output_digests(outputs).withColumn("doc_id", F.col("doc_id").cast("long"))
+
+
+def whole_vectors(embeddings: DataFrame) -> DataFrame:
+    """Embeddings in steps of 1/256, rounded down; those with null or non-finite components are left out."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return embeddings.where(finite).select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding with all others."""
+    vectors = whole_vectors(table(spark, root, "embeddings"))
+    return top_products(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search_documents(table(spark, root, "documents"), table(spark, root, "benchmark"))

@@ -456,7 +456,7 @@ def score_texts(documents: DataFrame, model: LanguageModel, doc_id: str = "doc_i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, files = model.counts.open(), [t.open() for t in model.tables]
-        floor = np.log10(float(model.tokens + 1)) + np.log10(float(model.types + 1))
+        floor = np.log10(float(model.tokens + model.types + 1))
         for part in W.slices(batches, "text", 4 * W.SLICE_BYTES):
             words = W.words_of(part.column("text"), W.LOWER)
             numbers, seen, texts, end = numbered(words, counts)

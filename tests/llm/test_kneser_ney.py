@@ -25,7 +25,7 @@ def test_base_scores_follow_token_counts(spark, model):
     docs = spark.createDataFrame([(i, t, 0.5) for i, t in enumerate(tests)], "doc_id long, text string, score double")
     for r in K.score_texts(docs, model).collect():
         words = tokens(tests[r.doc_id])
-        want = sum(math.log10((seen[w] + 1) / ((n + 1) * (v + 1))) for w in words)
+        want = sum(math.log10((seen[w] + 1) / (n + v + 1)) for w in words)
         assert (r.n_tokens, r.n_known) == (len(words), sum(seen[w] > 0 for w in words))
         assert r.base_score == pytest.approx(want) and r.score < 0
     assert (model.tokens, model.types) == (n, v)
