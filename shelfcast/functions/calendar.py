@@ -76,13 +76,6 @@ def holiday_flag(date: str | Column) -> Column:
     return F.when(d.isNotNull(), is_us_holiday(d).cast("int"))
 
 
-def calendar_days(spark: SparkSession, start: str | Column, end: str | Column) -> DataFrame:
-    """One row per day from ``start`` to ``end``, both included."""
-    s = F.to_date(F.lit(start)) if isinstance(start, str) else start
-    e = F.to_date(F.lit(end)) if isinstance(end, str) else end
-    return spark.range(1).select(F.explode(F.sequence(s, e)).alias("date"))
-
-
 DATE_FEATURES = ("year", "month", "day", "dayofweek", "quarter", "weekofyear", "is_weekend", "is_holiday",
                  "dayofyear", "week")
 
@@ -109,12 +102,6 @@ def date_feature_columns(date: str | Column, features=("year", "month", "day", "
     return {f: exprs[f].cast("int") for f in features}
 
 
-def add_date_features(df: DataFrame, date_col: str = "date", features=("year", "month", "day", "dayofweek",
-                                                                       "quarter", "weekofyear", "is_weekend",
-                                                                       "is_holiday")) -> DataFrame:
-    return df.withColumns(date_feature_columns(date_col, features))
-
-
 def period_feature_columns(date: str | Column) -> dict[str, Column]:
     """Position of a date within its month and quarter."""
     d = _col(date)

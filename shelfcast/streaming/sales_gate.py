@@ -69,4 +69,4 @@ class SalesGateStream:
 
     def report(self) -> DataFrame:
         """The newest per-file report."""
-        return self.spark.read.parquet(self.report_dir)
+        return writers.current_table(self.spark, self.report_dir)

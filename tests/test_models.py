@@ -4,7 +4,6 @@ import datetime
 import math
 
 import pytest
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
 from shelfcast.models import boosting, forest, prep
@@ -23,12 +22,6 @@ def test_standardisation_uses_population_deviation(spark):
     assert stats["x__mean"] == 4.0 and abs(stats["x__std"] - 3.0822) < 1e-4
 
 
-def test_best_count_patience():
-    curve = [5, 4, 3, 3.5, 3.2, 3.1, 3.3, 3.4]
-    assert boosting.best_count(curve, 3) == (3, 3, True)
-    assert boosting.best_count([3, 2, 1], 3) == (3, 1, False)
-
-
 def test_trials_are_seeded_and_in_range():
     a, b = boosting.sample_trials(50, 42), boosting.sample_trials(50, 42)
     assert a == b
@@ -79,20 +72,17 @@ def test_codes_fitted_on_train_only(prepared_small):
 
 def test_boosted_model_beats_mean_and_reloads(spark, prepared_small, tmp_path):
     _, _, matrices = prepared_small
-    vec = boosting.with_vectors(matrices)
-    train, val, test = (vec.where(F.col("split") == s) for s in ("train", "validation", "test"))
-    params = boosting.BoostParams(n_trees=30, max_depth=4, patience=5)
-    model, k, rmse = boosting.fit_early_stopping(train, val, params, first_fit=10)
-    assert 1 <= k <= 30 and rmse > 0
+    model = boosting.fit(boosting.training_rows(matrices), boosting.BoostParams(n_trees=60, max_depth=4, patience=5))
+    assert 1 <= model.trees() <= 60
+    test = matrices.where("split = 'test'")
     preds = model.transform(test)
-    mean_label = train.agg(F.avg("label")).first()[0]
+    mean_label = matrices.where("split = 'train'").agg(F.avg("label")).first()[0]
     err = preds.select(F.sqrt(F.avg((F.col("label") - F.col("prediction")) ** 2)).alias("m"),
                        F.sqrt(F.avg((F.col("label") - F.lit(mean_label)) ** 2)).alias("b")).first()
-    assert err["m"] < err["b"]
-    path = str(tmp_path / "gbt")
-    model.write().overwrite().save(path)
-    again = GBTRegressionModel.load(path).transform(test).select("prediction").collect()
-    assert [r[0] for r in again] == [r[0] for r in preds.select("prediction").collect()]
+    assert err["m"] < err["b"] / 2
+    model.save(str(tmp_path / "trees"))
+    again = boosting.BoostedTrees.load(spark, str(tmp_path / "trees")).transform(test.repartition(3))
+    assert again.select("date", "store_id", "prediction").exceptAll(preds.select("date", "store_id", "prediction")).count() == 0
 
 
 def test_forest_finds_planted_signal(spark):
@@ -122,10 +112,7 @@ def test_history_features_match_windows(spark):
 def test_recursive_forecast_shape(spark, prepared_small, root_small):
     from shelfcast.models.forecast import recursive_forecast
     _, pre, matrices = prepared_small
-    vec = boosting.with_vectors(matrices)
-    model, _, _ = boosting.fit_early_stopping(vec.where("split = 'train'"), vec.where("split = 'validation'"),
-                                              boosting.BoostParams(n_trees=10, max_depth=3, patience=3),
-                                              first_fit=10)
+    model = boosting.fit(boosting.training_rows(matrices), boosting.BoostParams(n_trees=10, max_depth=3, patience=3))
     sd = store_day(spark, root_small)
     out = recursive_forecast(sd, model, pre, horizon=3).collect()
     stores = sd.select("store_id").distinct().count()
@@ -136,20 +123,20 @@ def test_recursive_forecast_shape(spark, prepared_small, root_small):
 
 def test_search_flags_single_best_trial(spark, prepared_small):
     _, _, matrices = prepared_small
-    vec = boosting.with_vectors(matrices)
-    train = boosting.fit_input(vec.where("split = 'train'"))
-    val = boosting.fit_input(vec.where("split = 'validation'"))
     trials = [boosting.BoostParams(n_trees=4, max_depth=2, patience=2),
               boosting.BoostParams(n_trees=4, max_depth=2, patience=2),
               boosting.BoostParams(n_trees=6, max_depth=3, learning_rate=0.2, patience=2, subsample=0.8,
                                    colsample=0.7)]
-    results = boosting.search(train, val, trials, parallelism=3)
-    assert results[0][2] == results[1][2]
-    table = boosting.trials_frame(spark, results).orderBy("trial").collect()
-    assert [r["trial"] for r in table] == [0, 1, 2]
+    training = boosting.training_rows(matrices)
+    table, settings = boosting.search(training, trials)
+    table = table.orderBy("trial").collect()
+    assert [r["trial"] for r in table] == [0, 1, 2] and table[0]["validation_rmse"] == table[1]["validation_rmse"]
     best = [r for r in table if r["is_best"]]
     assert len(best) == 1 and best[0]["validation_rmse"] == min(r["validation_rmse"] for r in table)
-    assert best[0]["trial"] != 1
+    assert best[0]["trial"] != 1 and settings == trials[best[0]["trial"]]
+    validation = matrices.where("split = 'validation'")
+    error = boosting.fit(training, settings).transform(validation).agg(F.sqrt(F.avg((F.col("label") - F.col("prediction")) ** 2))).first()[0]
+    assert error == pytest.approx(best[0]["validation_rmse"])
 
 
 class _Recorder:

@@ -79,17 +79,44 @@ def test_store_day_sql_is_shared():
     assert "FROM store_sales" in STORE_DAY_TABLE_SQL
 
 
-def test_a_replaced_table_holds_the_last_rows_at_its_own_path(spark, tmp_path):
+def test_a_replaced_table_holds_the_last_rows(spark, tmp_path):
     path = str(tmp_path / "table")
     writers.replace_table(spark.range(5), path)
     writers.replace_table(spark.range(3), path)
-    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [0, 1, 2]
-    assert spark.read.parquet(path).columns == ["id"]
+    assert sorted(r.id for r in writers.current_table(spark, path).collect()) == [0, 1, 2]
+    assert writers.current_table(spark, path).columns == ["id"]
     with pytest.raises(Exception):
         writers.replace_table(spark.range(9).select(F.assert_true(F.col("id") < 5), "id"), path)
-    assert spark.read.parquet(path).count() == 3
-    writers.replace_table(spark.read.parquet(path).where("id > 0"), path)
-    assert spark.read.parquet(path).count() == 2
+    assert writers.current_table(spark, path).count() == 3
+    writers.replace_table(writers.current_table(spark, path).where("id > 0"), path)
+    assert writers.current_table(spark, path).count() == 2
+
+
+def test_a_run_stopped_before_the_switch_leaves_the_old_rows(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "table")
+    with pytest.raises(FileNotFoundError):
+        writers.current_table(spark, path)
+    before = writers.replace_table(spark.range(5), path)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(writers, "_point", stop)
+        writers.replace_table(spark.range(9), path)
+    assert writers.current_table(spark, path).count() == 5
+    writers.replace_table(spark.range(7), path)
+    assert writers.current_table(spark, path).count() == 7 and before.count() == 5
+
+
+def test_only_versions_of_this_process_are_removed(spark, tmp_path, monkeypatch):
+    path = tmp_path / "table"
+    folders = lambda: sum(p.is_dir() for p in path.iterdir())
+    writers.replace_table(spark.range(1), str(path))
+    monkeypatch.setattr(writers, "_PUBLISHED", writers.defaultdict(list))
+    for n in range(4):
+        writers.replace_table(spark.range(n), str(path))
+    assert folders() == 3 and writers.current_table(spark, str(path)).count() == 3
 
 
 def test_merging_the_written_table_again_changes_nothing(spark, tmp_path):
