@@ -11,6 +11,7 @@ by bucket (see ``ordered.grouped_running_sums``).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,38 +39,34 @@ def long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(kv.alias("kv")).select("kv.*").where(F.col("value").isNotNull())
 
 
-def value_counts_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(column_name, value, n): how often each value occurs; partial aggregation runs before the shuffle."""
-    return long_values(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], margin: float = 0.005, accuracy: int = 1000) -> dict[str, list[float | None]]:
+    """Linearly interpolated quantiles (position p * (n - 1) of the sorted values) of each column's non-null values.
 
-
-def exact_quantiles(counts: DataFrame, probs: Sequence[float]) -> DataFrame:
-    """Linearly interpolated quantiles (position p*(n-1) of the sorted values) per column.
-
-    ``counts`` is the output of ``value_counts_long``.  Returns column_name
-    plus ``q_{i}`` for each probability, in order.
+    A sketch brackets each quantile between two values near it.  Only values within the brackets are
+    counted one by one, and those below them in bulk, so most values never leave their task.  Where a
+    bracket misses its quantile, all values of the column are counted.
     """
-    cum = grouped_running_sums(counts, ["column_name"], ["value"], ["n"])
-    cum = cum.withColumn("_start", F.col("_cum_n") - F.col("n"))
-    sizes = counts.groupBy("column_name").agg(F.sum("n").alias("_total"))
-    targets = []
-    for i, p in enumerate(probs):
-        h = F.lit(p) * (F.col("_total") - 1)
-        lo = F.floor(h).cast("bigint")
-        hi = F.least(lo + 1, F.col("_total") - 1)
-        targets.append(F.struct(F.lit(i).alias("qi"), F.lit("lo").alias("side"), lo.alias("rank"), (h - lo).alias("frac")))
-        targets.append(F.struct(F.lit(i).alias("qi"), F.lit("hi").alias("side"), hi.alias("rank"), (h - lo).alias("frac")))
-    wanted = sizes.select("column_name", _rows(targets).alias("t")).select("column_name", "t.*")
-    picked = (cum.join(F.broadcast(wanted), "column_name")
-              .where((F.col("rank") >= F.col("_start")) & (F.col("rank") < F.col("_cum_n")))
-              .select("column_name", "qi", "side", "frac", "value"))
-    pairs = (picked.groupBy("column_name", "qi")
-             .agg(F.max(F.when(F.col("side") == "lo", F.col("value"))).alias("lo"),
-                  F.max(F.when(F.col("side") == "hi", F.col("value"))).alias("hi"),
-                  F.max("frac").alias("frac")))
-    q = pairs.select("column_name", "qi", (F.col("lo") + F.col("frac") * (F.col("hi") - F.col("lo"))).alias("q"))
-    return (q.groupBy("column_name")
-            .agg(*[F.max(F.when(F.col("qi") == i, F.col("q"))).alias(f"q_{i}") for i in range(len(probs))]))
+    values = {c: clean_value(c) for c in columns}
+    near = [min(max(p + side, 0.0), 1.0) for p in probs for side in (-margin, margin)]
+    sketch = df.agg(*[f for c in columns for f in (F.count(values[c]), F.percentile_approx(values[c], near, accuracy))]).first()
+    sizes = dict(zip(columns, sketch[::2]))
+    brackets = {(c, i): sketch[2 * k + 1][2 * i:2 * i + 2] for k, c in enumerate(columns) for i in range(len(probs)) if sizes[c]}
+    places = {key: probs[key[1]] * (sizes[key[0]] - 1) for key in brackets}
+    found: dict[tuple[str, int], dict[int, float]] = {key: {} for key in brackets}
+    while missing := [key for key, place in places.items() if not {math.floor(place), math.ceil(place)} <= found[key].keys()]:
+        below = df.agg(*[F.count_if(values[c] < brackets[c, i][0]) for c, i in missing]).first()
+        inside = [F.when(values[c].between(*brackets[c, i]), F.struct(F.lit(k).alias("k"), values[c].alias("value"))) for k, (c, i) in enumerate(missing)]
+        counts = df.select(F.explode(F.array_compact(F.array(*inside))).alias("v")).groupBy("v.k", "v.value").agg(F.count(F.lit(1)).alias("n"))
+        ranks = [F.struct(F.lit(k).alias("k"), F.lit(rank).cast("long").alias("rank"), F.lit(rank - below[k]).cast("long").alias("at"))
+                 for k, key in enumerate(missing) for rank in {math.floor(places[key]), math.ceil(places[key])}]
+        wanted = df.sparkSession.range(1).select(_rows(ranks).alias("w")).select("w.*")
+        # two rows for each quantile
+        picked = grouped_running_sums(counts, ["k"], ["value"], ["n"]).join(F.broadcast(wanted), "k").where((F.col("at") < F.col("_cum_n")) & (F.col("at") >= F.col("_cum_n") - F.col("n")))
+        for r in picked.select("k", "rank", "value").collect():
+            found[missing[r["k"]]][r["rank"]] = r["value"]
+        brackets |= {key: (-math.inf, math.inf) for key in missing}
+    between = lambda key, place: found[key][math.floor(place)] + (place - math.floor(place)) * (found[key][math.ceil(place)] - found[key][math.floor(place)])
+    return {c: [between((c, i), places[c, i]) if sizes[c] else None for i in range(len(probs))] for c in columns}
 
 
 def iqr_fences(quartiles: DataFrame) -> DataFrame:
@@ -110,10 +107,8 @@ def _with_all_columns(df_cols: Sequence[str], stats: DataFrame, spark) -> DataFr
 def iqr_outliers(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """q1, q3, fences and the exact count of values outside them, per numeric column."""
     columns = list(columns or numeric_columns(df))
-    counts = value_counts_long(df, columns)
-    quart = exact_quantiles(counts, [0.25, 0.75]).select("column_name", F.col("q_0").alias("q1"),
-                                                         F.col("q_1").alias("q3"))
-    fences = reliable_checkpoint(iqr_fences(quart))
+    quartiles = [(c, *found) for c, found in exact_quantiles(df, columns, [0.25, 0.75]).items()]
+    fences = iqr_fences(df.sparkSession.createDataFrame(quartiles, "column_name string, q1 double, q3 double"))
     out = fences.join(count_where(df, fences, beyond_fences), "column_name", "left")
     full = _with_all_columns(columns, out, df.sparkSession)
     return full.select("column_name", "q1", "q3", "lower", "upper",
@@ -171,13 +166,33 @@ def zscore_outliers(df: DataFrame, columns: Sequence[str] | None = None, thresho
             .select("column_name", "mean", "std", F.coalesce("outliers", F.lit(0)).cast("bigint").alias("outliers")))
 
 
+def dense_distinct_counts(df: DataFrame, columns: Sequence[str], spread: int = 64) -> dict[str, int]:
+    """Exact distinct counts of those whole-number columns whose range is at most ``spread`` times the row count.
+
+    Each value sets one bit.  Tasks merge their bits before the shuffle, and no row is copied.
+    """
+    if not columns:
+        return {}
+    ends = df.agg(F.count(F.lit(1)), *[f(F.col(c).cast("long")) for c in columns for f in (F.min, F.max)]).first()
+    found = {}
+    for i, c in enumerate(columns):
+        low, high = ends[2 * i + 1], ends[2 * i + 2]
+        if low is not None and high - low <= spread * ends[0]:
+            value = F.col(c).cast("long") - low + 1
+            bits = df.where(F.col(c).isNotNull()).groupBy(F.bitmap_bucket_number(value)).agg(F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(value))).alias("n"))
+            found[c] = bits.agg(F.sum("n")).first()[0]
+    return found
+
+
 def column_profile(df: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
     """Per column: null count, null percentage of all rows, and distinct non-null values (exact or approximate)."""
+    whole = [c for c, t in df.dtypes if t in ("tinyint", "smallint", "int", "bigint")]
+    known = {} if approximate else dense_distinct_counts(df, whole)
     distinct = (lambda c: F.approx_count_distinct(c, rsd)) if approximate else F.count_distinct
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for c in df.columns:
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"), distinct(F.col(c)).alias(f"{c}__distinct")]
-    wide = df.agg(*aggs)
+        aggs += [F.count_if(F.col(c).isNull()).alias(f"{c}__nulls")] + ([] if c in known else [distinct(F.col(c)).alias(f"{c}__distinct")])
+    wide = df.agg(*aggs).withColumns({f"{c}__distinct": F.lit(n) for c, n in known.items()})
     pct = lambda c: F.when(F.col("__rows") > 0, 100.0 * F.col(f"{c}__nulls") / F.col("__rows")).otherwise(F.lit(0.0))
     rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__nulls").cast("bigint").alias("null_count"),
                      pct(c).alias("null_percentage"),
@@ -186,10 +201,16 @@ def column_profile(df: DataFrame, approximate: bool = False, rsd: float = 0.01)
 
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
-    """rows, and rows equal in every column to an earlier row (nulls equal), in one row."""
-    groups = df.groupBy(*df.columns).count()
-    return groups.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("rows"),
-                      F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
+    """rows, and rows equal in every column to an earlier row (nulls equal), in one row.
+
+    Rows are first compared by fingerprint, and in full only where fingerprints agree.
+    """
+    marked = df.withColumn("_print", F.xxhash64(*df.columns))
+    prints = marked.groupBy("_print").agg(F.count(F.lit(1)).alias("n"))
+    shared = marked.join(prints.where("n > 1").select("_print"), "_print", "left_semi")
+    groups = shared.groupBy("_print", *df.columns).agg(F.count(F.lit(1)).alias("n"))
+    repeated = groups.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
+    return with_constants(df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")), repeated)
 
 
 def time_span(df: DataFrame, date_col: str = "date") -> DataFrame:
