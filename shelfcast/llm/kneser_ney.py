@@ -1,9 +1,12 @@
 """Language-model scores from an interpolated modified Kneser-Ney model.
 
 The model predicts the words of a text one after another, each from the ``order`` - 1 words
-before it.  A word that the training texts lack is spelled byte by byte, so it has a probability
-too.  Workers count n-grams of word numbers, merge them by hash and keep them in a shared folder
-as sorted arrays; to score, they map those files into memory and search them.
+before it.  All words that the training texts lack count as one unknown word.  Workers count n-grams of word
+numbers, merge them by key and keep them in a shared folder as sorted arrays; to score, they map
+those files into memory and search them.
+
+An n-gram's key ends in the number of its last word and begins with a hash of the words before, so what
+follows a context lies together, and its statistics are read from there.
 """
 
 from __future__ import annotations
@@ -23,40 +26,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import words as W
-from shelfcast.session import checkpoint_root, reliable_checkpoint
+from shelfcast.session import checkpoint_root
 
 END = 0x0A
-#: Number of a word that the training texts lack.
-UNKNOWN = np.uint32(0xFFFFFFFF)
-#: Of an n-gram: its count; then as a context, the sum of counts of what follows and how many followers count 1, 2 and more.
-STATS = 5
-#: Stored numbers take one byte; an n-gram with one from here on has all of its numbers in a file of wide rows.
+#: Of a context: the sum of counts of what follows it, and how many followers count 1, 2 and more.
+CONTEXT = 4
+#: Stored counts take one byte; rows with a number from here on are in a file of wide rows too.
 WIDE = 255
+#: Contexts with so many followers, or with a wide one, have their statistics stored.
+MANY = 32
+#: Parts by which words are sorted, each a file.
+PARTS_OF_WORDS = 64
 #: Rows on their way between tasks: n-grams of a bucket, or (size below 0) what a task stored.
 PARTS = "size int, bucket int, rows binary"
 
 
-def spelled(words: W.Words) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes that the model predicts: each text's words, each closed by a space, then one end; and where texts start."""
-    lengths = words.ends - words.starts + 1
-    texts = np.concatenate(([0], np.cumsum(lengths)))[words.offsets] + np.arange(len(words.offsets))
-    out = np.full(texts[-1], END, np.uint8)
-    begins = np.cumsum(lengths) - lengths + words.owner()
-    inner = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    letters = words.data[np.minimum(np.repeat(words.starts, lengths) + inner, len(words.data) - 1)]
-    letters[np.cumsum(lengths) - 1] = 0x20
-    out[np.repeat(begins, lengths) + inner] = letters
-    return out, texts
-
-
-def spelling_steps(words: W.Words) -> tuple[np.ndarray, np.ndarray]:
-    """Each spelled byte with the one before it as one number, and where each token starts."""
-    data, _ = spelled(words)
-    before = np.concatenate(([0x20], data[:-1])).astype(np.int64)
-    before[before == END] = 0x20
-    return before << 8 | data, np.flatnonzero(before == 0x20)
-
-
 def ngrams(tokens: np.ndarray, texts: np.ndarray, order: int, end: int) -> np.ndarray:
     """The n-gram that ends at each token, one row for each of its words; ``end`` stands for what would lie before a text."""
     inner = np.arange(len(tokens)) - np.repeat(texts[:-1], np.diff(texts))
@@ -66,22 +50,27 @@ def ngrams(tokens: np.ndarray, texts: np.ndarray, order: int, end: int) -> np.nd
     return out
 
 
-def keys_of(grams: np.ndarray) -> np.ndarray:
-    """64-bit hash of each column of word numbers."""
+def contexts_of(grams: np.ndarray) -> np.ndarray:
+    """64-bit hash of the words of each column but the last."""
     keys = np.zeros(grams.shape[1], np.uint64)
-    for row in grams:
+    for row in grams[:-1]:
         keys = W.mix(keys + row + np.uint64(0x9E3779B97F4A7C15))
     return keys
 
 
+def keys_of(grams: np.ndarray, bits: int) -> np.ndarray:
+    """One number for each column: the last word in the low ``bits``, a hash of the others above."""
+    return contexts_of(grams) << np.uint64(bits) | grams[-1]
+
+
 def buckets_of(grams: np.ndarray, buckets: int) -> np.ndarray:
-    """N-grams are dealt by their first two words, which keeps most contexts whole and spreads frequent words."""
-    return (keys_of(grams[:2]) % np.uint64(buckets)).astype(np.int32)
+    """N-grams are dealt by their first two words, which keeps contexts of two words and more whole and spreads frequent words."""
+    return (W.mix(contexts_of(grams[:3] if len(grams) > 2 else np.concatenate((grams, grams[:1])))) % np.uint64(buckets)).astype(np.int32)
 
 
-def summed(rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def summed(rows: np.ndarray, size: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Adds up the rows below the ``size`` word numbers of equal n-grams; gives their sorted keys too."""
-    keys = keys_of(rows[:size])
+    keys = keys_of(rows[:size], bits)
     order, groups = W.grouped(keys)
     if not len(groups):
         return keys, rows
@@ -112,39 +101,47 @@ class _Tally:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch], most: int = 4_000_000) -> Iterator[pa.RecordBatch]:
-    """Counts of words (kind 0), given out early where they outgrow ``most``, and of spelling steps (kind 1)."""
-    tally, steps = _Tally(), np.zeros(1 << 16, np.int64)
+    """Counts of words, given out early where they outgrow ``most``."""
+    tally = _Tally()
 
-    def out(kind: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def out(keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
         for i in range(0, len(keys), 50_000):
-            part = keys[i:i + 50_000]
-            yield pa.record_batch([pa.array(np.full(len(part), kind, np.int32)), pa.array(part.view(np.int64)), pa.array(counts[i:i + 50_000])], ["kind", "key", "n"])
+            yield pa.record_batch([pa.array(keys[i:i + 50_000].view(np.int64)), pa.array(counts[i:i + 50_000])], ["key", "n"])
 
     for part in W.slices(batches, "text"):
         words = W.words_of(part.column("text"), W.LOWER)
         tally.add(np.concatenate((words.hashes, np.full(len(part), END, np.uint64))))
-        steps += np.bincount(spelling_steps(words)[0], minlength=1 << 16)
         if tally.merged > most:
-            yield from out(0, *tally.merge())
+            yield from out(*tally.merge())
             tally = _Tally()
-    yield from out(0, *tally.merge())
-    yield from out(1, np.flatnonzero(steps), steps[steps > 0])
+    yield from out(*tally.merge())
 
 
 def _write(folder: str):
-    """Writes a task's sorted rows to one file of the shared folder; a repeated task writes the same name again."""
+    """Writes each part of a task's sorted rows to a file of the shared folder; a repeated task writes the same names again."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = fs.FileSystem.from_uri(folder)
-        name = f"{path}/{TaskContext.get().partitionId():06d}"
-        attempt, rows = uuid.uuid4().hex, 0
-        with store.open_output_stream(f"{name}.keys.{attempt}") as keys, store.open_output_stream(f"{name}.values.{attempt}") as values:
-            for batch in batches:
-                keys.write(np.asarray(batch.column("key")).tobytes())
-                values.write(np.asarray(batch.column("value")).tobytes())
-                rows += len(batch)
-        for part in ("keys", "values"):
-            store.move(f"{name}.{part}.{attempt}", f"{name}.{part}")
-        yield pa.record_batch([pa.array([name.rpartition("/")[2]]), pa.array([rows])], ["name", "n"])
+        attempt, last, opened, told = uuid.uuid4().hex, None, [], []
+
+        def close() -> None:
+            for kind, file in zip(("keys", "values"), opened):
+                file.close()
+                store.move(f"{path}/{last:04d}.{kind}.{attempt}", f"{path}/{last:04d}.{kind}")
+
+        for batch in batches:
+            parts = batch.column("part").to_numpy()
+            for at in np.flatnonzero(np.diff(parts, prepend=-1)) if len(parts) else []:
+                some = batch.slice(at, int((parts == parts[at]).sum()))
+                if parts[at] != last:
+                    close()
+                    last = int(parts[at])
+                    opened = [store.open_output_stream(f"{path}/{last:04d}.{kind}.{attempt}") for kind in ("keys", "values")]
+                opened[0].write(np.asarray(some.column("key")).tobytes())
+                opened[1].write(np.asarray(some.column("n")).tobytes())
+                told.append((last, len(some), int(np.asarray(some.column("n")).sum())))
+        close()
+        if told:
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*told), (pa.int32(), pa.int64(), pa.int64()))], ["part", "words", "tokens"])
     return run
 
 
@@ -163,21 +160,22 @@ def mapped(folder: str, name: str, kind: str) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class SortedArray:
-    """Files of sorted keys with values, in key order, in a folder that all workers reach."""
+class WordCounts:
+    """Files of sorted word hashes with their counts, in order, in a folder that all workers reach."""
 
     folder: str
     names: tuple[str, ...]
+    types: int
+    tokens: int
 
     def open(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Keys and values of each file."""
-        return [(mapped(self.folder, f"{name}.keys", "<u8"), mapped(self.folder, f"{name}.values", "<f8")) for name in self.names]
+        return [(mapped(self.folder, f"{name}.keys", "<u8"), mapped(self.folder, f"{name}.values", "<i8")) for name in self.names]
 
 
 def positions(files: list[tuple[np.ndarray, np.ndarray]], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Place of each key among all held ones, which numbers the words, and its value; UNKNOWN and 0 where there is none."""
+    """Place of each key among all held ones, which numbers the words, and its count; a word that isn't held has the next number, and 0."""
     wanted, inverse = np.unique(keys, return_inverse=True)
-    places, found, first = np.full(len(wanted), UNKNOWN), np.zeros(len(wanted)), 0
+    places, found, first = np.full(len(wanted), sum(len(held) for held, _ in files), np.uint32), np.zeros(len(wanted), np.int64), 0
     for held, values in files:
         low, high = np.searchsorted(wanted, held[0]), np.searchsorted(wanted, held[-1], "right")
         at = np.searchsorted(held, wanted[low:high])
@@ -207,13 +205,14 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return folder
 
 
-def save_sorted(table: DataFrame, name: str) -> SortedArray:
-    """Stores ``key`` (its 64 bits taken as unsigned) and ``value`` as sorted arrays below the checkpoint folder."""
-    folder = new_folder(table.sparkSession, name)
-    unsigned = F.col("key").bitwiseXOR(F.lit(-(1 << 63)))
-    table = table.withColumn("_order", unsigned).repartitionByRange("_order").sortWithinPartitions("_order").select("key", F.col("value").cast("double").alias("value"))
-    files = table.mapInArrow(_write(folder), "name string, n long").collect()
-    return SortedArray(folder, tuple(sorted(f["name"] for f in files if f["n"])))
+def count_words(texts: DataFrame) -> WordCounts:
+    """Counts all words of the column ``text`` and stores them by hash, which is dealt and sorted once."""
+    folder = new_folder(texts.sparkSession, "counts")
+    counted = texts.mapInArrow(_count_words, "key long, n long").withColumn("part", F.shiftrightunsigned("key", 64 - (PARTS_OF_WORDS - 1).bit_length()).cast("int"))
+    merged = counted.repartition("part").groupBy("part", "key").agg(F.sum("n").alias("n"))
+    # the order of keys taken as unsigned
+    files = merged.sortWithinPartitions("part", "key").mapInArrow(_write(folder), "part int, words long, tokens long").collect()
+    return WordCounts(folder, tuple(f"{part:04d}" for part in sorted({f["part"] for f in files})), sum(f["words"] for f in files), sum(f["tokens"] for f in files))
 
 
 def packed(rows: np.ndarray) -> bytes:
@@ -234,15 +233,15 @@ def unpacked(blob: bytes, height: int) -> np.ndarray:
 class _Dealer:
     """Adds up n-grams of one size and gives them out by bucket whenever they outgrow ``most``, and at the end."""
 
-    def __init__(self, size: int, buckets: int, most: int = 2_000_000):
-        self.size, self.buckets, self.most = size, buckets, most
+    def __init__(self, size: int, buckets: int, bits: int, most: int = 2_000_000):
+        self.size, self.buckets, self.bits, self.most = size, buckets, bits, most
         self.held, self.waiting, self.merged = [], 0, 0
 
     def add(self, rows: np.ndarray) -> Iterator[pa.RecordBatch]:
         self.held.append(rows)
         self.waiting += rows.shape[1]
         if self.waiting > max(self.most // 2, self.merged):
-            self.held = [summed(np.concatenate(self.held, axis=1), self.size)[1]]
+            self.held = [summed(np.concatenate(self.held, axis=1), self.size, self.bits)[1]]
             self.waiting, self.merged = 0, self.held[0].shape[1]
             if self.merged > self.most:
                 yield from self.give()
@@ -250,11 +249,11 @@ class _Dealer:
     def give(self) -> Iterator[pa.RecordBatch]:
         if not self.held:
             return
-        rows = summed(np.concatenate(self.held, axis=1), self.size)[1]
+        rows = summed(np.concatenate(self.held, axis=1), self.size, self.bits)[1]
         self.held, self.waiting, self.merged = [], 0, 0
         bucket = buckets_of(rows[:self.size], self.buckets)
         # the second word only brings equal contexts together, so its low bits do
-        order = np.argsort(bucket.astype(np.uint64) << np.uint64(48) | rows[0].astype(np.uint64) << np.uint64(16) | rows[min(1, self.size - 1)] & np.uint64(0xFFFF))
+        order = np.argsort(bucket.astype(np.uint64) << np.uint64(40) | rows[0].astype(np.uint64) << np.uint64(8) | rows[min(1, self.size - 1)] & np.uint64(0xFF))
         rows, bucket = rows[:, order], bucket[order]
         groups = np.flatnonzero(np.diff(bucket, prepend=-1))
         ends = np.append(groups[1:], len(bucket))
@@ -263,10 +262,10 @@ class _Dealer:
             yield pa.record_batch([pa.array(np.full(len(blobs), self.size, np.int32)), pa.array(bucket[groups[i:i + 256]]), pa.array(blobs, pa.binary())], ["size", "bucket", "rows"])
 
 
-def _count_ngrams(counts: SortedArray, order: int, buckets: int):
+def _count_ngrams(counts: WordCounts, order: int, buckets: int, bits: int):
     """N-grams of a task's texts with their counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, dealer = counts.open(), _Dealer(order, buckets)
+        files, dealer = counts.open(), _Dealer(order, buckets, bits)
         for part in W.slices(batches, "text"):
             tokens, _, texts, end = numbered(W.words_of(part.column("text"), W.LOWER), files)
             yield from dealer.add(np.concatenate((ngrams(tokens, texts, order, end), np.ones((1, len(tokens)), np.uint32))))
@@ -274,41 +273,50 @@ def _count_ngrams(counts: SortedArray, order: int, buckets: int):
     return run
 
 
-def _settle(folder: str, size: int, order: int, buckets: int):
+def context_stats(counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """CONTEXT numbers for each run of followers' counts; runs begin at ``starts`` and fill ``counts``."""
+    return np.stack([np.add.reduceat(x, starts, dtype=np.int64) for x in (counts, counts == 1, counts == 2, counts > 2)], axis=1) if len(starts) else np.zeros((0, CONTEXT), np.int64)
+
+
+def _settle(folder: str, size: int, buckets: int, bits: int):
     """Adds up the n-grams of each bucket, stores them and hands on what they say about shorter ones.  Rows come sorted by bucket.
 
     A repeated task writes the same names again.  The last row says what the task stored: how many
     n-grams count 1, 2, 3, 4 and more, the sum of counts, then each bucket and its number of n-grams.
     """
-    stats = 1 if size == order else STATS
+    stats = 1 + CONTEXT if size == 1 else 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = fs.FileSystem.from_uri(folder)
         task, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
         name = f"{path}/{size}-{task:06d}"
-        totals, stored, height, shorter = np.zeros(6, np.int64), [], 0, _Dealer(size - 1, buckets)
+        totals, stored, height, shorter = np.zeros(6, np.int64), [], 0, _Dealer(size - 1, buckets, bits)
 
         def settle(bucket: int, blobs: list[bytes]) -> Iterator[pa.RecordBatch]:
             nonlocal height
-            found, rows = summed(np.concatenate([unpacked(b, size + stats) for b in blobs], axis=1), size)
+            found, rows = summed(np.concatenate([unpacked(b, size + stats) for b in blobs], axis=1), size, bits)
+            n = rows[size]
             keys.write(found.tobytes())
             values.write(np.ascontiguousarray(np.minimum(rows[size:], WIDE).T.astype(np.uint8)).tobytes())
             large = np.flatnonzero((rows[size:] >= WIDE).any(axis=0))
             wide.write(np.ascontiguousarray(np.concatenate((large[None] + height, rows[size:, large])).T.astype(np.int64)).tobytes())
+            if size > 2:
+                starts = np.flatnonzero(np.diff(found >> np.uint64(bits), prepend=~found[:1] >> np.uint64(bits)))
+                many = (np.diff(np.append(starts, len(n))) >= MANY) | (np.maximum.reduceat(n, starts) >= WIDE)
+                contexts.write(np.concatenate((starts[many, None] + height, context_stats(n, starts)[many]), axis=1).astype(np.int64).tobytes())
             height += len(found)
             stored.extend((bucket, len(found)))
-            n = rows[size]
             totals[:5] += np.bincount(np.minimum(n, 5), minlength=6)[1:]
             totals[5] += n.sum(dtype=np.int64)
-            if size > 1:
-                rows = rows[:, n > 0]
-                n, zero = rows[size], np.zeros(rows.shape[1], np.uint32)
-                after = np.stack((*rows[1:size], zero + 1, zero, zero, zero, zero))
-                before = np.stack((*rows[:size - 1], zero, n, n == 1, n == 2, n > 2)).astype(np.uint32)
-                yield from shorter.add(np.concatenate((after, before), axis=1))
+            one, zero = np.ones(len(n), np.uint32), np.zeros(len(n), np.uint32)
+            if size > 2:
+                yield from shorter.add(np.stack((*rows[1:size], one)))
+            elif size == 2:
+                after, before = (rows[1], one, zero, zero, zero, zero), (rows[0], zero, n, n == 1, n == 2, n > 2)
+                yield from shorter.add(np.concatenate((np.stack(after), np.stack(before).astype(np.uint32)), axis=1))
 
         with ExitStack() as opened:
-            keys, values, wide = (opened.enter_context(store.open_output_stream(f"{name}.{part}.{attempt}")) for part in ("keys", "values", "wide"))
+            keys, values, wide, contexts = (opened.enter_context(store.open_output_stream(f"{name}.{part}.{attempt}")) for part in ("keys", "values", "wide", "contexts"))
             last, waiting = None, []
             for batch in batches:
                 told = np.asarray(batch.column("size")) < 0
@@ -325,7 +333,7 @@ def _settle(folder: str, size: int, order: int, buckets: int):
             if waiting:
                 yield from settle(last, waiting)
         yield from shorter.give()
-        for part in ("keys", "values", "wide"):
+        for part in ("keys", "values", "wide", "contexts"):
             store.move(f"{name}.{part}.{attempt}", f"{name}.{part}")
         if stored:
             yield pa.record_batch([pa.array([-size], pa.int32()), pa.array([task], pa.int32()), pa.array([np.concatenate((totals, stored)).astype(np.int64).tobytes()], pa.binary())], ["size", "bucket", "rows"])
@@ -338,28 +346,29 @@ class NgramTable:
 
     folder: str
     size: int
-    stats: int
+    bits: int
     names: tuple[str, ...]
     places: np.ndarray
 
-    def open(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Keys, numbers and wide rows (led by the number of the row they stand for) of each file."""
-        return [(mapped(self.folder, f"{name}.keys", "<u8"), mapped(self.folder, f"{name}.values", "u1").reshape(-1, self.stats),
-                 mapped(self.folder, f"{name}.wide", "<i8").reshape(-1, self.stats + 1)) for name in self.names]
+    def open(self) -> list[tuple[np.ndarray, ...]]:
+        """Keys, numbers, wide rows and contexts (both led by the number of the row they stand for) of each file."""
+        width = 1 + CONTEXT if self.size == 1 else 1
+        return [(mapped(self.folder, f"{name}.keys", "<u8"), mapped(self.folder, f"{name}.values", "u1").reshape(-1, width),
+                 mapped(self.folder, f"{name}.wide", "<i8").reshape(-1, width + 1), mapped(self.folder, f"{name}.contexts", "<i8").reshape(-1, CONTEXT + 1)) for name in self.names]
 
-    def find(self, files: list[tuple[np.ndarray, np.ndarray, np.ndarray]], grams: np.ndarray) -> np.ndarray:
-        """What is stored of each n-gram, zeros where there is none."""
-        out = np.zeros((grams.shape[1], self.stats), np.int64)
-        keys, bucket = keys_of(grams), buckets_of(grams, len(self.places))
+    def find(self, files: list[tuple[np.ndarray, ...]], grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What is stored of each n-gram, and the statistics of its context where that has two words or more; zeros where there is nothing."""
+        out, about = np.zeros((grams.shape[1], 1 + CONTEXT if self.size == 1 else 1), np.int64), np.zeros((grams.shape[1], CONTEXT), np.int64)
+        keys, bucket = keys_of(grams, self.bits), buckets_of(grams, len(self.places))
         order = np.lexsort((keys, bucket))
         keys, bucket = keys[order], bucket[order]
-        groups = np.flatnonzero(np.concatenate((bucket[:1] == bucket[:1], bucket[1:] != bucket[:-1])))
+        groups = np.flatnonzero(np.diff(bucket, prepend=-1))
         for a, b in zip(groups, np.append(groups[1:], len(keys))):
             file, first, end = self.places[bucket[a]]
             if first == end:
                 continue
-            keys_held, values, wide = files[file]
-            held = keys_held[first:end]
+            held, values, wide, contexts = files[file]
+            held = held[first:end]
             at = np.minimum(np.searchsorted(held, keys[a:b]), len(held) - 1)
             same = held[at] == keys[a:b]
             rows = first + at[same]
@@ -367,21 +376,43 @@ class NgramTable:
             if len(large := np.flatnonzero((found == WIDE).any(axis=1))):
                 found[large] = wide[np.searchsorted(wide[:, 0], rows[large]), 1:]
             out[order[a:b][same]] = found
-        return out
+            if self.size > 2:
+                about[order[a:b]] = self._contexts(keys[a:b] >> np.uint64(self.bits), held, values[first:end, 0], contexts, first)
+        return out, about
+
+    def _contexts(self, wanted: np.ndarray, held: np.ndarray, counts: np.ndarray, contexts: np.ndarray, first: int) -> np.ndarray:
+        """Statistics of contexts, given in order, from the counts of what follows them or, for large ones, as stored."""
+        starts = np.flatnonzero(np.diff(wanted, prepend=~wanted[:1]))
+        lowest = wanted[starts] << np.uint64(self.bits)
+        low, high = np.searchsorted(held, lowest), np.searchsorted(held, lowest | np.uint64((1 << self.bits) - 1), "right")
+        out = np.zeros((len(starts), CONTEXT), np.int64)
+        place = np.searchsorted(contexts[:, 0], first + low)
+        stored = (high > low) & (contexts[np.minimum(place, len(contexts) - 1), 0] == first + low) if len(contexts) else np.zeros(len(low), bool)
+        out[stored] = contexts[place[stored], 1:]
+        some = np.flatnonzero((high > low) & ~stored)
+        sizes = high[some] - low[some]
+        begins = np.cumsum(sizes) - sizes
+        out[some] = context_stats(counts[np.repeat(low[some] - begins, sizes) + np.arange(sizes.sum())], begins)
+        return np.repeat(out, np.diff(np.append(starts, len(wanted))), axis=0)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``tables`` and ``discounts`` (of counts 0, 1, 2 and more) by size of n-gram; ``root``: what is known of the empty context; ``spelling``: log10 probability by spelling step; ``counts``: training count by word."""
+    """``tables`` and ``discounts`` (of counts 0, 1, 2 and more) by size of n-gram; ``root``: statistics of the empty context; ``counts``: training count by word."""
 
     order: int
     tables: tuple[NgramTable, ...]
     discounts: np.ndarray
     root: np.ndarray
-    spelling: np.ndarray
-    counts: SortedArray
-    tokens: int
-    types: int
+    counts: WordCounts
+
+    @property
+    def tokens(self) -> int:
+        return self.counts.tokens
+
+    @property
+    def types(self) -> int:
+        return self.counts.types
 
 
 def fit_language_model(documents: DataFrame, text: str = "text", order: int = 3) -> LanguageModel:
@@ -393,25 +424,16 @@ def fit_language_model(documents: DataFrame, text: str = "text", order: int = 3)
     if order < 2:
         raise ValueError("order must be at least 2")
     texts = documents.select(F.col(text).alias("text"))
-    counted = reliable_checkpoint(texts.mapInArrow(_count_words, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n")))
-    words = counted.where("kind = 0").select("key", F.col("n").alias("value"))
-    totals = words.agg(F.sum("value"), F.count("*")).first()
-    tokens, types = int(totals[0] or 0), int(totals[1])
-    if types >= UNKNOWN:
+    counts = count_words(texts)
+    if counts.types >= 1 << 32:
         raise ValueError("too many different words")
-    counts = save_sorted(words, "counts")
-    steps = np.ones(1 << 16)
-    for r in counted.where("kind = 1").collect():
-        steps[r["key"]] += r["n"]
-    steps = steps.reshape(256, 256)
-    spelling = np.log10(steps / steps.sum(axis=1, keepdims=True)).ravel()
     # about a million n-grams meet in one bucket
-    buckets, folder = min(max(1024, tokens // 1_000_000), 1 << 16), new_folder(documents.sparkSession, "ngrams")
-    parts = texts.mapInArrow(_count_ngrams(counts, order, buckets), PARTS)
+    bits, buckets, folder = max(1, counts.types.bit_length()), max(1024, counts.tokens // 1_000_000), new_folder(documents.sparkSession, "ngrams")
+    parts = texts.mapInArrow(_count_ngrams(counts, order, buckets, bits), PARTS)
     for size in range(order, 0, -1):
-        parts = parts.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_settle(folder, size, order, buckets), PARTS)
+        parts = parts.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_settle(folder, size, buckets, bits), PARTS)
     told = sorted((-r["size"], r["bucket"], bytes(r["rows"])) for r in parts.collect())
-    tables, discounts, root = [], np.zeros((order + 1, 4)), np.zeros(STATS, np.int64)
+    tables, discounts, root = [], np.zeros((order + 1, 4)), np.zeros(CONTEXT, np.int64)
     for size in range(1, order + 1):
         names, places, seen = [], np.zeros((buckets, 3), np.int64), np.zeros(6, np.int64)
         for _, task, blob in (t for t in told if t[0] == size):
@@ -420,28 +442,28 @@ def fit_language_model(documents: DataFrame, text: str = "text", order: int = 3)
             bucket, n = row[6::2], row[7::2]
             places[bucket] = np.stack((np.full(len(n), len(names)), np.cumsum(n) - n, np.cumsum(n)), axis=1)
             names.append(f"{size}-{task:06d}")
-        tables.append(NgramTable(folder, size, 1 if size == order else STATS, tuple(names), places))
+        tables.append(NgramTable(folder, size, bits, tuple(names), places))
         n1, n2, n3, n4 = (max(1, int(n)) for n in seen[:4])
         y = n1 / (n1 + 2 * n2)
         discounts[size, 1:] = [min(max(d, 0.05), i - 0.05) for i, d in ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3))]
         if size == 1:
-            root = np.array([0, seen[5], seen[0], seen[1], seen[2:5].sum()])
-    return LanguageModel(order, tuple(tables), discounts, root, spelling, counts, tokens, types)
+            root = np.array([seen[5], seen[0], seen[1], seen[2:5].sum()])
+    return LanguageModel(order, tuple(tables), discounts, root, counts)
 
 
-def log_probabilities(grams: np.ndarray, spelled: np.ndarray, model: LanguageModel, files: list) -> np.ndarray:
-    """log10 probability of the last word of each n-gram, given that of its spelling."""
-    seen, unseen = np.zeros(grams.shape[1]), np.ones(grams.shape[1])
+def log_probabilities(grams: np.ndarray, model: LanguageModel, files: list) -> np.ndarray:
+    """log10 probability of the last word of each n-gram among all known words and the unknown one."""
+    probability = np.full(grams.shape[1], 1 / (model.types + 1))
     for size in range(1, model.order + 1):
-        part = grams[model.order - size:]
-        n = model.tables[size - 1].find(files[size - 1], part)[:, 0]
-        context = model.tables[size - 2].find(files[size - 2], part[:-1]) if size > 1 else np.broadcast_to(model.root, (len(n), STATS))
-        cut, total = model.discounts[size], np.maximum(context[:, 1], 1)
-        weight = np.where(context[:, 1] > 0, context[:, 2:] @ cut[1:] / total, 1.0)
-        seen = (n - cut[np.minimum(n, 3)]) / total + weight * seen
-        unseen = weight * unseen
-    with np.errstate(divide="ignore"):
-        return np.logaddexp(np.log(seen), np.log(unseen) + spelled * np.log(10)) / np.log(10)
+        found, context = model.tables[size - 1].find(files[size - 1], grams[model.order - size:])
+        if size == 1:
+            context = np.broadcast_to(model.root, (grams.shape[1], CONTEXT))
+        elif size == 2:
+            context = model.tables[0].find(files[0], grams[-2:-1])[0][:, 1:]
+        cut, total = model.discounts[size], np.maximum(context[:, 0], 1)
+        weight = np.where(context[:, 0] > 0, context[:, 1:] @ cut[1:] / total, 1.0)
+        probability = (found[:, 0] - cut[np.minimum(found[:, 0], 3)]) / total + weight * probability
+    return np.log10(probability)
 
 
 def score_texts(documents: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -456,15 +478,11 @@ def score_texts(documents: DataFrame, model: LanguageModel, doc_id: str = "doc_i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, files = model.counts.open(), [t.open() for t in model.tables]
-        floor = np.log10(float(model.tokens + model.types + 1))
         for part in W.slices(batches, "text", 4 * W.SLICE_BYTES):
-            words = W.words_of(part.column("text"), W.LOWER)
-            numbers, seen, texts, end = numbered(words, counts)
-            steps, starts = spelling_steps(words)
-            spelled = np.add.reduceat(model.spelling[steps], starts)
-            score = np.add.reduceat(log_probabilities(ngrams(numbers, texts, model.order, end), spelled, model, files), texts[:-1])
+            numbers, seen, texts, end = numbered(W.words_of(part.column("text"), W.LOWER), counts)
+            score = np.add.reduceat(log_probabilities(ngrams(numbers, texts, model.order, end), model, files), texts[:-1])
             tokens = np.diff(texts)
-            base = np.add.reduceat(np.log10(seen + 1), texts[:-1]) - tokens * floor
+            base = np.add.reduceat(np.log10((seen + 1) / (model.tokens + model.types + 1)), texts[:-1])
             known = np.add.reduceat((seen > 0).astype(np.int64), texts[:-1])
             yield pa.record_batch([part.column("doc_id"), pa.array(tokens), pa.array(known), pa.array(base), pa.array(score), pa.array(10 ** np.minimum(-score / tokens, 300))], ["doc_id", "n_tokens", "n_known", "base_score", "score", "perplexity"])
 

@@ -32,7 +32,7 @@ def test_base_scores_follow_token_counts(spark, model):
 
 
 def by_hand(order):
-    """The model's formula over plain dictionaries: probability of a word after a context, without its spelling, and the spelling's weight."""
+    """The model's formula over plain dictionaries: probability of a word after a context, and the weight of an even choice among all words."""
     grams = Counter()
     for t in TEXTS:
         padded = ["\n"] * (order - 1) + tokens(t)
@@ -60,13 +60,11 @@ def by_hand(order):
 def test_scores_equal_the_formula_by_hand(spark, model):
     probability = by_hand(4)
     tests = ["the cat sat on the log", "a dog sat on a zebra", "", "mat the on sat cat the"]
-    step = model.spelling.reshape(256, 256)
     for r in K.score_texts(spark.createDataFrame(list(enumerate(tests)), "doc_id long, text string"), model).collect():
         padded, want = ["\n"] * 3 + tokens(tests[r.doc_id]), 0
         for i in range(len(padded) - 3):
             seen, unseen = probability(tuple(padded[i:i + 4]))
-            letters = b" " + padded[i + 3].encode() + b" " * (padded[i + 3] != "\n")
-            want += math.log10(seen + unseen * 10 ** sum(step[a, b] for a, b in zip(letters, letters[1:])))
+            want += math.log10(seen + unseen / (model.types + 1))
         assert r.score == pytest.approx(want)
 
 
@@ -83,7 +81,7 @@ def test_frequent_words_keep_their_counts(spark):
     model = K.fit_language_model(train, order=2)
     numbers, seen, texts, end = K.numbered(K.W.words_of(K.pa.array(["a b a c"]), K.W.LOWER), model.counts.open())
     top = model.tables[1]
-    assert top.find(top.open(), K.ngrams(numbers, texts, 2, end))[:, 0].tolist() == [1, 300, 299, 0, 1]
+    assert top.find(top.open(), K.ngrams(numbers, texts, 2, end))[0][:, 0].tolist() == [1, 300, 299, 0, 1]
 
 
 def test_a_word_depends_on_the_word_before_the_last(spark):
@@ -97,4 +95,24 @@ def test_no_training_text(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     model = K.fit_language_model(empty)
     assert K.score_texts(empty, model).collect() == []
-    assert K.score_texts(spark.createDataFrame([(1, "ab")], "doc_id long, text string"), model).first().score == pytest.approx(-4 * math.log10(256))
+    only = K.score_texts(spark.createDataFrame([(1, "ab")], "doc_id long, text string"), model).first()
+    assert (only.score, only.base_score, only.n_known) == (0, 0, 0)
+
+
+def test_held_out_texts_are_likelier_than_by_single_words(spark):
+    import random
+
+    draw = random.Random(3)
+    text = lambda: " ".join(f"{a} {a}{draw.randrange(3)} x{draw.randrange(10**6)}" for a in draw.choices("abcdefgh", k=40))
+    model = K.fit_language_model(spark.createDataFrame([(text(),) for _ in range(300)], "text string"))
+    scored = K.score_texts(spark.createDataFrame([(i, text()) for i in range(50)], "doc_id long, text string"), model).collect()
+    assert all(r.score > r.base_score for r in scored)
+
+
+def test_large_contexts_are_stored_and_small_ones_added_up(spark):
+    texts = [f"in the w{i} end" for i in range(100)] + ["on the way"] * 300 + ["at the inn", "at the sea"]
+    model = K.fit_language_model(spark.createDataFrame([(t,) for t in texts], "text string"))
+    numbers, _, starts, end = K.numbered(K.W.words_of(K.pa.array(["in the w5", "on the way", "at the sea", "by the sea"]), K.W.LOWER), model.counts.open())
+    table = model.tables[2]
+    counts, contexts = table.find(table.open(), K.ngrams(numbers, starts, 3, end)[:, 2::4])
+    assert counts[:, 0].tolist() == [1, 300, 1, 0] and contexts.tolist() == [[100, 100, 0, 0], [300, 0, 0, 1], [2, 2, 0, 0], [0, 0, 0, 0]]
