@@ -22,13 +22,14 @@ from shelfcast.session import reliable_checkpoint
 
 #: Rows that ``_count`` adds to the terms' document counts: documents with a term, and terms in all.
 DOCUMENTS, TERMS = -1, -2
-FOUND = pa.schema([("item", pa.int32()), ("doc_id", pa.int64()), ("score", pa.int64())])
+FOUND = pa.schema([("item_id", pa.int64()), ("doc_id", pa.int64()), ("score", pa.int64())])
 
 
 class Items:
-    """Terms of a block of items: ``terms`` sorted by hash, and for item i the numbers and counts of its own."""
+    """Terms of a block of items: ``terms`` sorted by hash, and for each item the numbers and counts of its own."""
 
-    def __init__(self, texts: list[str | None]):
+    def __init__(self, ids: list[int], texts: list[str | None]):
+        self.ids = ids
         words = W.words_of(pa.array(texts, pa.string()), W.PLAIN)
         self.terms, numbers = np.unique(words.hashes, return_inverse=True)
         self.own = [np.unique(numbers[a:b], return_counts=True) for a, b in zip(words.offsets, words.offsets[1:])]
@@ -159,7 +160,7 @@ def _search(items, weights: np.ndarray, k: int, held_postings: int = 4_000_000):
                 held, size = [], 0
         if size:
             visit(held)
-        rows = [(item, doc_id, -score) for item, found in enumerate(best) for score, doc_id in found]
+        rows = [(item, doc_id, -score) for item, found in zip(block.ids, best) for score, doc_id in found]
         if rows:
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), FOUND.types)], FOUND)
     return run
@@ -186,16 +187,14 @@ def search_documents(documents: DataFrame, items: DataFrame, doc_id: str = "doc_
     found = None
     for number in range(blocks):
         part = asked.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == number).orderBy("item_id").collect()
-        block = Items([r.text for r in part])
+        block = Items([r.item_id for r in part], [r.text for r in part])
         sent = spark.sparkContext.broadcast(block)
         seen = {r.term: r.n for r in rows.select("text").mapInArrow(_count(sent), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()}
         n, total = seen.get(DOCUMENTS, 0), max(seen.get(TERMS, 0), 1)
         weights = np.array([math.floor(1000 * math.log((2 * n + 2) / (2 * seen.get(t, 0) + 1))) for t in range(len(block.terms))], np.int64)
         # written before it is dealt out by ranges of length, which reads it twice
         postings = reliable_checkpoint(rows.where("doc_id is not null").mapInArrow(_postings(sent, n, total), "doc_id long, normaliser long, terms array<int>, counts array<int>"))
-        hits = postings.repartitionByRange("normaliser", "doc_id").mapInArrow(_search(sent, weights, k), "item int, doc_id long, score long")
-        names = spark.createDataFrame([(i, r.item_id) for i, r in enumerate(part)], "item int, item_id long")
-        hits = hits.join(names, "item").select("item_id", "doc_id", "score")
+        hits = postings.repartitionByRange("normaliser", "doc_id").mapInArrow(_search(sent, weights, k), "item_id long, doc_id long, score long")
         found = hits if found is None else found.unionByName(hits)
     best = Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("item_id", "rank", "doc_id", "score")

@@ -51,7 +51,7 @@ def test_results_equal_a_ranking_of_all_documents(spark, size):
 def test_indexes_searched_one_after_another_keep_the_best(spark):
     documents, items = sample()
     rows = [(i, t) for i, t in documents if i is not None]
-    block = S.Items([t for _, t in items])
+    block = S.Items(*map(list, zip(*items)))
     words = S.W.words_of(S.pa.array([t for _, t in rows]), S.W.PLAIN)
     owner, term, count = S._held(words, block.terms)
     ids, normalisers = np.array([i for i, _ in rows]), 75 + np.diff(words.offsets)
