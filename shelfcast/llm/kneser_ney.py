@@ -138,10 +138,35 @@ def _write(folder: str):
                     opened = [store.open_output_stream(f"{path}/{last:04d}.{kind}.{attempt}") for kind in ("keys", "values")]
                 opened[0].write(np.asarray(some.column("key")).tobytes())
                 opened[1].write(np.asarray(some.column("n")).tobytes())
-                told.append((last, len(some), int(np.asarray(some.column("n")).sum())))
+                counts = np.asarray(some.column("n"))
+                told.append((last, int(counts.sum()), np.bincount(magnitude(counts), minlength=64).tolist()))
         close()
         if told:
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*told), (pa.int32(), pa.int64(), pa.int64()))], ["part", "words", "tokens"])
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*told), (pa.int32(), pa.int64(), pa.list_(pa.int64())))], ["part", "tokens", "words"])
+    return run
+
+
+def magnitude(counts: np.ndarray) -> np.ndarray:
+    """Number of binary digits of each count."""
+    return np.frexp(counts.astype(np.float64))[1]
+
+
+def _number(folder: str, first: np.ndarray):
+    """Numbers the words of each part; ``first`` has the first number for each magnitude of its counts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = fs.FileSystem.from_uri(folder)
+        for batch in batches:
+            for part in batch.column("id").to_pylist():
+                size = magnitude(mapped(folder, f"{part:04d}.values", "<i8"))
+                order = np.argsort(size, kind="stable")
+                inner = np.arange(len(size)) - np.searchsorted(size[order], size[order])
+                numbers = np.empty(len(size), np.uint32)
+                numbers[order] = first[part][size[order]] + inner
+                attempt = f"{path}/{part:04d}.numbers.{uuid.uuid4().hex}"
+                with store.open_output_stream(attempt) as file:
+                    file.write(numbers.tobytes())
+                store.move(attempt, f"{path}/{part:04d}.numbers")
+        yield from ()
     return run
 
 
@@ -161,27 +186,26 @@ def mapped(folder: str, name: str, kind: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class WordCounts:
-    """Files of sorted word hashes with their counts, in order, in a folder that all workers reach."""
+    """Files of sorted word hashes with their counts and numbers, in order, in a folder that all workers reach."""
 
     folder: str
     names: tuple[str, ...]
     types: int
     tokens: int
 
-    def open(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        return [(mapped(self.folder, f"{name}.keys", "<u8"), mapped(self.folder, f"{name}.values", "<i8")) for name in self.names]
+    def open(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        return [tuple(mapped(self.folder, f"{name}.{part}", kind) for part, kind in (("keys", "<u8"), ("values", "<i8"), ("numbers", "<u4"))) for name in self.names]
 
 
-def positions(files: list[tuple[np.ndarray, np.ndarray]], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Place of each key among all held ones, which numbers the words, and its count; a word that isn't held has the next number, and 0."""
+def positions(files: list[tuple[np.ndarray, np.ndarray, np.ndarray]], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number and count of the word of each hash; one that isn't held has the number after all others, and 0."""
     wanted, inverse = np.unique(keys, return_inverse=True)
-    places, found, first = np.full(len(wanted), sum(len(held) for held, _ in files), np.uint32), np.zeros(len(wanted), np.int64), 0
-    for held, values in files:
+    places, found = np.full(len(wanted), sum(len(held) for held, *_ in files), np.uint32), np.zeros(len(wanted), np.int64)
+    for held, values, numbers in files:
         low, high = np.searchsorted(wanted, held[0]), np.searchsorted(wanted, held[-1], "right")
         at = np.searchsorted(held, wanted[low:high])
         same = held[at] == wanted[low:high]
-        places[low:high][same], found[low:high][same] = first + at[same], values[at[same]]
-        first += len(held)
+        places[low:high][same], found[low:high][same] = numbers[at[same]], values[at[same]]
     return places[inverse], found[inverse]
 
 
@@ -206,13 +230,23 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 def count_words(texts: DataFrame) -> WordCounts:
-    """Counts all words of the column ``text`` and stores them by hash, which is dealt and sorted once."""
+    """Counts all words of the column ``text`` and stores them by hash, which is dealt and sorted once.
+
+    Words are numbered by the magnitude of their counts, so frequent ones have small numbers and n-grams pack well.
+    """
     folder = new_folder(texts.sparkSession, "counts")
     counted = texts.mapInArrow(_count_words, "key long, n long").withColumn("part", F.shiftrightunsigned("key", 64 - (PARTS_OF_WORDS - 1).bit_length()).cast("int"))
     merged = counted.repartition("part").groupBy("part", "key").agg(F.sum("n").alias("n"))
-    # the order of keys taken as unsigned
-    files = merged.sortWithinPartitions("part", "key").mapInArrow(_write(folder), "part int, words long, tokens long").collect()
-    return WordCounts(folder, tuple(f"{part:04d}" for part in sorted({f["part"] for f in files})), sum(f["words"] for f in files), sum(f["tokens"] for f in files))
+    # the keys of a part have equal signs, so this is their order taken as unsigned
+    told = merged.sortWithinPartitions("part", "key").mapInArrow(_write(folder), "part int, tokens long, words array<long>").collect()
+    sizes = np.zeros((PARTS_OF_WORDS, 64), np.int64)
+    for row in told:
+        sizes[row["part"]] += row["words"]
+    frequent_first = sizes[:, ::-1].T.ravel()
+    first = (np.cumsum(frequent_first) - frequent_first).reshape(64, -1).T[:, ::-1]
+    parts = sorted({row["part"] for row in told})
+    texts.sparkSession.createDataFrame([(part,) for part in parts], "id int").repartition(max(1, len(parts))).mapInArrow(_number(folder, first), "id int").collect()
+    return WordCounts(folder, tuple(f"{part:04d}" for part in parts), int(sizes.sum()), sum(row["tokens"] for row in told))
 
 
 def packed(rows: np.ndarray) -> bytes:
@@ -427,8 +461,8 @@ def fit_language_model(documents: DataFrame, text: str = "text", order: int = 3)
     counts = count_words(texts)
     if counts.types >= 1 << 32:
         raise ValueError("too many different words")
-    # about a million n-grams meet in one bucket
-    bits, buckets, folder = max(1, counts.types.bit_length()), max(1024, counts.tokens // 1_000_000), new_folder(documents.sparkSession, "ngrams")
+    # at most about four million n-grams meet in one bucket
+    bits, buckets, folder = max(1, counts.types.bit_length()), max(256, counts.tokens // 4_000_000), new_folder(documents.sparkSession, "ngrams")
     parts = texts.mapInArrow(_count_ngrams(counts, order, buckets, bits), PARTS)
     for size in range(order, 0, -1):
         parts = parts.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_settle(folder, size, buckets, bits), PARTS)
@@ -478,7 +512,7 @@ def score_texts(documents: DataFrame, model: LanguageModel, doc_id: str = "doc_i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, files = model.counts.open(), [t.open() for t in model.tables]
-        for part in W.slices(batches, "text", 4 * W.SLICE_BYTES):
+        for part in W.slices(batches, "text", 8 * W.SLICE_BYTES):
             numbers, seen, texts, end = numbered(W.words_of(part.column("text"), W.LOWER), counts)
             score = np.add.reduceat(log_probabilities(ngrams(numbers, texts, model.order, end), model, files), texts[:-1])
             tokens = np.diff(texts)
