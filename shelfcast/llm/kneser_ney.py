@@ -394,7 +394,8 @@ class NgramTable:
         """What is stored of each n-gram, and the statistics of its context where that has two words or more; zeros where there is nothing."""
         out, about = np.zeros((grams.shape[1], 1 + CONTEXT if self.size == 1 else 1), np.int64), np.zeros((grams.shape[1], CONTEXT), np.int64)
         keys, bucket = keys_of(grams, self.bits), buckets_of(grams, len(self.places))
-        order = np.lexsort((keys, bucket))
+        order = np.argsort(keys)
+        order = order[np.argsort(bucket[order], kind="stable")]
         keys, bucket = keys[order], bucket[order]
         groups = np.flatnonzero(np.diff(bucket, prepend=-1))
         for a, b in zip(groups, np.append(groups[1:], len(keys))):
@@ -488,12 +489,17 @@ def fit_language_model(documents: DataFrame, text: str = "text", order: int = 3)
 def log_probabilities(grams: np.ndarray, model: LanguageModel, files: list) -> np.ndarray:
     """log10 probability of the last word of each n-gram among all known words and the unknown one."""
     probability = np.full(grams.shape[1], 1 / (model.types + 1))
+    # each word is looked up once, as a word and as the context of the next one
+    words, place = np.unique(grams[-2:], return_inverse=True)
+    single = model.tables[0].find(files[0], words[None])[0]
+    before, last = place.reshape(2, -1)
     for size in range(1, model.order + 1):
-        found, context = model.tables[size - 1].find(files[size - 1], grams[model.order - size:])
         if size == 1:
-            context = np.broadcast_to(model.root, (grams.shape[1], CONTEXT))
-        elif size == 2:
-            context = model.tables[0].find(files[0], grams[-2:-1])[0][:, 1:]
+            found, context = single[last, :1], np.broadcast_to(model.root, (grams.shape[1], CONTEXT))
+        else:
+            found, context = model.tables[size - 1].find(files[size - 1], grams[model.order - size:])
+        if size == 2:
+            context = single[before, 1:]
         cut, total = model.discounts[size], np.maximum(context[:, 0], 1)
         weight = np.where(context[:, 0] > 0, context[:, 1:] @ cut[1:] / total, 1.0)
         probability = (found[:, 0] - cut[np.minimum(found[:, 0], 3)]) / total + weight * probability
