@@ -65,12 +65,11 @@ def ring_shards(rows: DataFrame, key: list[Column], shards: int, nodes: int = 12
     any other; an empty table gives an empty table; columns named ``shard`` and ``slot`` are replaced.
     """
     rows = rows.drop("shard", "slot")
-    columns = rows.columns
-    spread = rows.withColumn("_hash", F.xxhash64(*key)).withColumn("_place", F.pmod(F.xxhash64("_hash", F.lit("place")), F.lit(places)).cast("int"))
-    counts = {r["_place"]: r["count"] for r in spread.groupBy("_place").count().collect()}
+    spread = rows.select(F.struct(*rows.columns).alias("row"), F.xxhash64(*key).alias("hash")).withColumn("place", F.pmod(F.xxhash64("hash", F.lit("place")), F.lit(places)).cast("int"))
+    counts = {r["place"]: r["count"] for r in spread.groupBy("place").count().collect()}
     plan = [(s.place, s.first, s.first + s.rows, s.shard, s.slot) for s in fill(counts, ring_owners(shards, nodes, places), shards)]
     # at most one stretch for each place and one more for each shard that fills up within a place
-    table = rows.sparkSession.createDataFrame(plan, "_place int, _first long, _end long, shard int, _slot long")
-    ranked = spread.withColumn("_rank", F.row_number().over(Window.partitionBy("_place").orderBy("_hash", *columns)) - 1)
-    placed = ranked.join(F.broadcast(table), "_place").where("_rank >= _first and _rank < _end")
-    return placed.select(*columns, "shard", (F.col("_slot") + F.col("_rank") - F.col("_first")).cast("long").alias("slot"))
+    table = rows.sparkSession.createDataFrame(plan, "place int, first long, end long, shard int, slot long")
+    ranked = spread.withColumn("rank", F.row_number().over(Window.partitionBy("place").orderBy("hash", "row")) - 1)
+    placed = ranked.join(F.broadcast(table), "place").where("rank >= first and rank < end")
+    return placed.select("row.*", "shard", (F.col("slot") + F.col("rank") - F.col("first")).cast("long").alias("slot"))

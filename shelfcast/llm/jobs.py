@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,8 +70,10 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret of the pseudonyms, from the session; without one, pseudonyms only hide values from readers who lack this code."""
-    return spark.conf.get(KEY_SETTING, "shelfcast")
+    """The secret of the pseudonyms.  A session without one gets a random one, so its pseudonyms are linked with each other only."""
+    if not spark.conf.get(KEY_SETTING, ""):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(16))
+    return spark.conf.get(KEY_SETTING)
 
 
 def pseudonymous_documents(spark: SparkSession, root: str) -> DataFrame:

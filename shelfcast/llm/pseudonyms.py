@@ -100,10 +100,13 @@ def pseudonymise(documents: DataFrame, key: str, text: str = "text", replaced: s
     """
     if not key:
         raise ValueError("a key is needed")
+    held = "_values"
+    while held in documents.columns:
+        held += "_"
     found = F.regexp_extract_all(text, F.lit(VALUES), F.lit(0))
     values = F.when(F.col(text).rlike("[0-9@]|AKIA"), F.transform(found, lambda v: F.struct(v.alias("old"), pseudonym(v, F.lit(key)).alias("new"))))
     parts = F.split(text, VALUES, -1)
-    joined = F.array_join(F.transform(parts, lambda part, i: F.concat(part, F.coalesce(F.get("_values", i)["new"], F.get("_values", i)["old"], F.lit("")))), "")
-    out = documents.withColumn("_values", values)
-    changed = F.size(F.filter("_values", lambda v: v["new"].isNotNull()))
-    return out.withColumns({replaced: F.when(F.size("_values") > 0, changed).otherwise(0).cast("long"), text: F.when(F.size("_values") > 0, joined).otherwise(F.col(text))}).drop("_values")
+    joined = F.array_join(F.transform(parts, lambda part, i: F.concat(part, F.coalesce(F.get(held, i)["new"], F.get(held, i)["old"], F.lit("")))), "")
+    out = documents.withColumn(held, values)
+    changed = F.size(F.filter(held, lambda v: v["new"].isNotNull()))
+    return out.withColumns({replaced: F.when(F.size(held) > 0, changed).otherwise(0).cast("long"), text: F.when(F.size(held) > 0, joined).otherwise(F.col(text))}).drop(held)
