@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.llm import jobs
 from shelfcast.llm.chunked_bpe import encode_texts
@@ -22,16 +23,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return score_toxicity(docs, jobs.toxicity_model(spark, docs, sf_dir)).where("score < 0.5").select(*docs.columns)
 
 
+def named_by_row(docs: DataFrame) -> DataFrame:
+    """Texts under a name that takes in id and text, so that null and repeated ids do not mix documents up."""
+    return docs.select(F.xxhash64("doc_id", "text").alias("row"), "text")
+
+
+def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """Documents whose ``row`` isn't among ``gone``."""
+    return docs.join(gone.select(F.col("row").alias("_gone")).distinct(), F.xxhash64("doc_id", "text") == F.col("_gone"), "left_anti")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near-duplicates."""
-    gone = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each class of near-duplicates; rows equal in id and text count as one."""
+    return without(docs, near_duplicates(named_by_row(docs), "row").where("not kept").withColumnRenamed("doc_id", "row"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no item of the folder's benchmark."""
-    leaks = find_benchmark_items(docs, jobs.table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, find_benchmark_items(named_by_row(docs), jobs.table(spark, sf_dir, "benchmark"), "row").withColumnRenamed("doc_id", "row"))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
