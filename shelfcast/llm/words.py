@@ -14,8 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+BASE = np.uint64(0x9E3779B97F4A7C15)
+BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _KEPT_POWERS: dict[int, np.ndarray] = {}
 #: Lower-cases A-Z.
@@ -108,9 +108,9 @@ def words_of(column: pa.Array, table: np.ndarray | None = None) -> Words:
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return Words(np.zeros(0, np.uint64), starts, ends, np.zeros(len(places), np.int64), data)
-    sums = np.cumsum(_BYTE_VALUES[data] * powers(_BASE, len(data)), dtype=np.uint64)
+    sums = np.cumsum(_BYTE_VALUES[data] * powers(BASE, len(data)), dtype=np.uint64)
     before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
-    hashes = mix((sums[ends - 1] - before) * powers(_BASE_INVERSE, len(data))[starts])
+    hashes = mix((sums[ends - 1] - before) * powers(BASE_INVERSE, len(data))[starts])
     return Words(hashes, starts, ends, np.searchsorted(starts, places), data)
 
 
@@ -119,7 +119,7 @@ def runs(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     total = len(words.hashes)
     if total < n:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    scale, inverse = powers(_BASE, total), powers(_BASE_INVERSE, total)
+    scale, inverse = powers(BASE, total), powers(BASE_INVERSE, total)
     sums = np.concatenate(([np.uint64(0)], np.cumsum(words.hashes * scale, dtype=np.uint64)))
     owner = words.owner()
     first = np.flatnonzero(owner[: total - n + 1] == owner[n - 1 :])
@@ -132,7 +132,7 @@ def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     owner = words.owner()
     counts = np.diff(words.offsets)
     short = np.flatnonzero((counts > 0) & (counts < n))
-    sums = np.concatenate(([np.uint64(0)], np.cumsum(words.hashes * powers(_BASE, len(words.hashes)), dtype=np.uint64)))
+    sums = np.concatenate(([np.uint64(0)], np.cumsum(words.hashes * powers(BASE, len(words.hashes)), dtype=np.uint64)))
     begins = words.offsets[short]
-    whole = mix((sums[words.offsets[short + 1]] - sums[begins]) * powers(_BASE_INVERSE, len(sums))[begins])
+    whole = mix((sums[words.offsets[short + 1]] - sums[begins]) * powers(BASE_INVERSE, len(sums))[begins])
     return np.concatenate((hashes, whole)), np.concatenate((owner[first], short))
