@@ -3,8 +3,9 @@
 The runs of ``span`` consecutive words are called edges and compared by hash.  Consecutive edges
 that share the same smallest ``seed``-word hash, their anchor, form one path, and a path travels
 as one row.  Rows meet by anchor, so equal edges always meet; where very many edges share an
-anchor, each meets by its own hash instead.  The coordinates kept with each path turn the
-repeated ones back into word positions of their documents.
+anchor, each meets by its own hash instead.  Edges are equal if two hashes agree: the one they
+meet by and the one they carry.  The coordinates kept with each path turn the repeated ones back
+into word positions of their documents.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ PATHS = "anchor long, text_key long, place long, hashes binary"
 MARKS = "text_key long, place long"
 #: A place packs the first edge of a path and its number of edges.
 LENGTH_BITS = 16
-_HASH_BYTES = 8
+#: Most anchors whose edges are spread.  One that is left has at most this fraction of all edges.
+MOST_SPREAD = 1_000_000
 
 
 def _cut(flags: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,8 +68,8 @@ def _anchors(words: W.Words, first: np.ndarray, span: int, seed: int) -> np.ndar
     return _least_of(seeds, span - seed + 1)[first]
 
 
-def _anchor_counts(span: int, seed: int, few: int = 16, most: int = 2_000_000):
-    """Number of different edges by anchor in each slice, added up; anchors with under ``few`` at a time are left out."""
+def _anchor_counts(span: int, seed: int, most: int = 2_000_000):
+    """Number of different edges by anchor in each slice, added up for about ``most`` anchors at a time."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, waiting = [], 0
 
@@ -75,7 +77,7 @@ def _anchor_counts(span: int, seed: int, few: int = 16, most: int = 2_000_000):
             anchors, counts = (np.concatenate(x) for x in zip(*held))
             order, groups = W.grouped(anchors)
             sums = np.add.reduceat(counts[order], groups)
-            return pa.record_batch([_long(anchors[order[groups]][sums >= few]), pa.array(sums[sums >= few])], ["anchor", "n"])
+            return pa.record_batch([_long(anchors[order[groups]]), pa.array(sums)], ["anchor", "n"])
 
         for part in W.slices(batches, "text"):
             words = W.words_of(part.column("text"))
@@ -95,6 +97,15 @@ def _anchor_counts(span: int, seed: int, few: int = 16, most: int = 2_000_000):
     return run
 
 
+def _halves(words: W.Words, first: np.ndarray, span: int) -> np.ndarray:
+    """A second hash of the edges that start at ``first``, from those of their first and last words."""
+    half = -(-span // 2)
+    hashes = np.zeros(len(words.hashes), np.uint64)
+    runs, at = W.runs(words, half)
+    hashes[at] = runs
+    return W.mix(hashes[first] + W.mix(hashes[first + span - half]))
+
+
 def _paths(span: int, seed: int, crowded: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in W.slices(batches, "text"):
@@ -103,7 +114,8 @@ def _paths(span: int, seed: int, crowded: np.ndarray):
             if not len(edges):
                 continue
             anchors = _anchors(words, first, span, seed)
-            anchors = np.where(np.isin(anchors, crowded), edges, anchors)
+            spread = np.isin(anchors, crowded)
+            anchors = np.where(spread, edges, anchors)
             owner = words.owner()[first]
             place = first - words.offsets[owner]
             keys = np.asarray(part.column("text_key")).view(np.uint64)[owner]
@@ -115,10 +127,12 @@ def _paths(span: int, seed: int, crowded: np.ndarray):
             starts, lengths = _cut(repeated, owner)
             yield pa.record_batch([_long(W.mix(keys[starts] + place[starts].astype(np.uint64))), _long(keys[starts]), pa.array(place[starts] << LENGTH_BITS | lengths), pa.nulls(len(starts), pa.binary())], ["anchor", "text_key", "place", "hashes"])
             starts, lengths = _cut(leading, owner, anchors, repeated)
-            raw = edges.view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES]
+            carried = edges.copy()
+            if spread.any():
+                carried[spread] = _halves(words, first[spread], span)
             chosen = np.repeat(starts, lengths) + np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            ends = np.concatenate(([0], np.cumsum(lengths * _HASH_BYTES))).astype(np.int32)
-            blobs = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(raw[chosen]))])
+            ends = np.concatenate(([0], np.cumsum(lengths * 8))).astype(np.int32)
+            blobs = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(carried[chosen])])
             known = np.where(repeated[starts], -1, 1)
             yield pa.record_batch([_long(anchors[starts]), _long(keys[starts]), pa.array((place[starts] << LENGTH_BITS | lengths) * known), blobs], ["anchor", "text_key", "place", "hashes"])
     return run
@@ -138,18 +152,17 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not going.any():
             continue
         blobs = batch.column("hashes").drop_null()
-        raw = np.frombuffer(b"".join(blobs.to_pylist()), np.uint8).reshape(-1, _HASH_BYTES)
-        edge = np.zeros((len(raw), 8), np.uint8)
-        edge[:, :_HASH_BYTES] = raw
+        edge = np.frombuffer(b"".join(blobs.to_pylist()), np.uint64)
         anchor, key, place = anchor[going], key[going], place[going]
         known, place = place < 0, np.abs(place)
         lengths = place & ((1 << LENGTH_BITS) - 1)
         row = np.repeat(np.arange(len(lengths)), lengths)
         index = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        now = {"anchor": anchor[row], "edge": W.mix(edge.view(np.uint64).ravel() ^ W.mix(anchor[row].view(np.uint64))), "key": key[row], "at": (place >> LENGTH_BITS)[row] + index, "known": known[row]}
+        now = {"anchor": anchor[row], "edge": edge, "key": key[row], "at": (place >> LENGTH_BITS)[row] + index, "known": known[row]}
         if held is not None:
             now = {c: np.concatenate((held[c], now[c])) for c in now}
-        order, groups = W.grouped(now["edge"])
+        order = np.lexsort((now["edge"], now["anchor"]))
+        groups = np.flatnonzero(np.concatenate(([True], (np.diff(now["anchor"][order]) != 0) | (np.diff(now["edge"][order]) != 0))))
         sizes = np.diff(np.concatenate((groups, [len(order)])))
         repeated = np.zeros(len(order), bool)
         repeated[order] = np.repeat((sizes > 1) | np.logical_or.reduceat(now["known"][order], groups), sizes)
@@ -166,13 +179,15 @@ def repeated_places(documents: DataFrame, text: str = "text", span: int = 35, se
 
     A place is ``first << 16 | n``: the ``n`` runs of ``span`` words that start at word ``first``
     and following ones also start somewhere else, in the same or another document.  Anchors with
-    ``crowd`` or more edges do not gather them in one task.
+    ``crowd`` or more edges do not gather them in one task; of very many such anchors, that holds
+    for the ``MOST_SPREAD`` fullest, so the list of them stays small on any corpus.
     """
     if not 0 < seed <= span:
         raise ValueError("seed must lie between 1 and span")
     texts = documents.select(F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
     counts = texts.mapInArrow(_anchor_counts(span, seed), "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
-    crowded = np.array([r["anchor"] for r in counts.where(F.col("n") >= crowd).collect()], np.int64).view(np.uint64)
+    fullest = counts.where(F.col("n") >= crowd).orderBy(F.desc("n"), "anchor").limit(MOST_SPREAD)
+    crowded = fullest.select("anchor").toPandas()["anchor"].to_numpy(np.int64).view(np.uint64)
     paths = texts.mapInArrow(_paths(span, seed, crowded), PATHS)
     marks = paths.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_meet, MARKS)
     return marks.groupBy("text_key").agg(F.collect_set("place").alias("places"))

@@ -65,6 +65,18 @@ def test_edges_around_a_common_passage_are_spread(spark):
     assert len(places) == 300 and all(sum(p & 0xFFFF for p in r.places) == 4 for r in places)
 
 
+def test_removes_the_same_words_with_all_anchors_spread(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    word = lambda n: [f"w{x}" for x in rng.integers(0, 3, n)]
+    docs = spark.createDataFrame([(i, " ".join(word(int(n)))) for i, n in enumerate(rng.integers(5, 60, 120))], "doc_id long, text string").repartition(4)
+    rows = lambda: sorted(map(tuple, R.remove_repeated_spans(docs, span=9, seed=4).collect()))
+    together = rows()
+    places = R.repeated_places
+    monkeypatch.setattr(R, "repeated_places", lambda documents, text, span, seed: places(documents, text, span, seed, crowd=1))
+    assert rows() == together == [(i, *x) for i, x in enumerate(brute([r.text for r in docs.orderBy("doc_id").collect()], 9))]
+    assert 0 < sum(r[2] for r in together) < sum(r[1] for r in together)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert R.remove_repeated_spans(docs).collect() == []
