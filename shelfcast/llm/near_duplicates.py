@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm import words as W
@@ -65,6 +65,8 @@ def _bands(shingle: int, bands: int, rows: int):
             for i in range(rows):
                 keys = W.mix(keys * _STEP + parts[:, :, i])
             nodes = np.asarray(part.column("node"))[full]
+            # the remainder by the number of bands names the band
+            keys = (keys >> np.uint64(2)) // np.uint64(bands) * np.uint64(bands) + np.arange(bands, dtype=np.uint64)
             yield pa.record_batch([pa.array(keys.view(np.int64).ravel()), pa.array(np.repeat(nodes, bands))], ["bucket", "node"])
     return run
 
@@ -103,20 +105,44 @@ def linked_texts(column: pa.Array, shingle: int, similarity: float) -> list[tupl
     return links
 
 
-def _links(groups: DataFrame, texts: DataFrame, shingle: int, similarity: float, tile: int) -> DataFrame:
-    """Links among the members of each group (``bucket``, ``node``); a group of over ``tile`` members is compared tile by tile."""
-    tiles = F.ceil(F.col("n") / tile).cast("int")
-    sized = groups.join(groups.groupBy("bucket").agg(F.count("*").alias("n")), "bucket").withColumn("tile", F.pmod(F.hash("node"), tiles))
-    spread = sized.withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    keyed = spread.select("node", F.xxhash64("bucket", F.least("tile", "other"), F.greatest("tile", "other")).alias("bucket"))
+def _tiled(members: DataFrame, tile: int) -> DataFrame:
+    """Deals the members of each bucket into tiles of about ``tile``, each bucket in its own way."""
+    tiles = F.ceil(F.col("n") / tile)
+    return members.select("node", F.xxhash64("bucket", F.pmod(F.xxhash64("node", "bucket"), tiles)).alias("cell"))
 
+
+def _undecided(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Members, with their class, of the buckets that hold more than one class."""
+    classed = members.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = classed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return classed.join(mixed.select("bucket"), "bucket", "left_semi")
+
+
+def _crossed(members: DataFrame, tile: int) -> DataFrame:
+    """Cells in which all members of a bucket meet that are not both of its largest class.
+
+    The largest class and the others are cut into parts of about ``tile``.  A part of the others
+    meets every part, one of the largest class meets only those of the others, so the work grows
+    with the bucket times the few members that no class has taken in.
+    """
+    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("top"), F.sum("size").alias("all"))
+    tops, others = F.ceil(F.col("top.size") / tile), F.ceil((F.col("all") - F.col("top.size")) / tile)
+    hashed, of_top = F.xxhash64("node"), F.col("component") == F.col("top.component")
+    rows = members.join(largest, "bucket").withColumn("part", F.when(of_top, others + F.pmod(hashed, tops)).otherwise(F.pmod(hashed, others)))
+    met = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.when(of_top, others).otherwise(others + tops) - 1)))
+    return met.select("node", F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("cell"))
+
+
+def _links(cells: DataFrame, texts: DataFrame, shingle: int, similarity: float) -> DataFrame:
+    """Links among the texts of each cell (``cell``, ``node``)."""
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         nodes = table.column("node").to_numpy()
         pairs = np.array(linked_texts(table.column("text").chunk(0), shingle, similarity), np.int64).reshape(-1, 2)
         return pa.table({"a": nodes[pairs[:, 0]], "b": nodes[pairs[:, 1]]})
 
-    return keyed.join(texts, "node").select("bucket", "node", "text").groupBy("bucket").applyInArrow(compare, "a long, b long")
+    return cells.join(texts, "node").select("cell", "node", "text").groupBy("cell").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8,
@@ -129,23 +155,28 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     texts share one class and are compared once.  Null and blank texts are alone in their class,
     texts under ``shingle`` words are one shingle, and rows that repeat an id count as one document.
     Two texts of similarity 0.8 share one of 24 bands of 5 with probability 0.9999.
+
+    A bucket of many texts is first compared in tiles of about ``tile``, which joins groups of
+    copies at a cost that grows with their size.  Only texts that this leaves outside the bucket's
+    largest class then meet all the others, so no link is lost.
     """
     node = F.when(F.col(text).rlike(r"\S"), F.xxhash64(text))
     named = documents.select(F.col(doc_id).alias("doc_id"), node.alias("node"), F.col(text).alias("text"))
     found = named.where("node is not null")
-    banded = found.select("node", "text").mapInArrow(_bands(shingle, bands, rows), "bucket long, node long").distinct()
-    several = F.count("*").over(Window.partitionBy("bucket")) > 1
-    banded = reliable_checkpoint(banded.withColumn("several", several).where("several").select("bucket", "node"))
+    banded = reliable_checkpoint(found.select("node", "text").mapInArrow(_bands(shingle, bands, rows), "bucket long, node long").distinct())
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    banded = reliable_checkpoint(banded.join(shared, "bucket"))
     texts = found.groupBy("node").agg(F.any_value("text").alias("text")).join(banded.select("node").distinct(), "node", "left_semi")
     texts = reliable_checkpoint(texts)
-    # a sixth of the buckets joins most copies; of the others, only those with members of several classes are left to compare
-    first = F.pmod(F.hash("bucket"), F.lit(6)) == 0
-    links = reliable_checkpoint(_links(banded.where(first), texts, shingle, similarity, tile))
+    # a sixth of the bands joins most copies; of the other buckets, only those with members of several classes are left to compare
+    first = F.col("bucket") % bands < max(1, bands // 6)
+    links = reliable_checkpoint(_links(_tiled(banded.where(first), tile), texts, shingle, similarity))
+    rest = _undecided(banded.where(~first), components(links, "a", "b"))
+    links = reliable_checkpoint(_links(_tiled(rest, tile), texts, shingle, similarity).unionByName(links))
     classes = components(links, "a", "b")
-    rest = banded.where(~first).join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    more = _links(rest.join(mixed.select("bucket"), "bucket", "left_semi").select("bucket", "node"), texts, shingle, similarity, tile)
-    classes = components(more.unionByName(links), "a", "b")
+    crowded = reliable_checkpoint(_undecided(banded.where(F.col("n") > tile), classes))
+    if not crowded.isEmpty():
+        classes = components(_links(_crossed(crowded, tile), texts, shingle, similarity).unionByName(links), "a", "b")
     labelled = named.select("doc_id", "node").join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = labelled.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     out = labelled.join(least, "component", "left").select("doc_id", F.coalesce("component_id", "doc_id").alias("component_id"))

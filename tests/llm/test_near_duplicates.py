@@ -47,5 +47,16 @@ def test_classes_equal_a_comparison_of_all_pairs(spark):
     assert len(set(root)) < len(root) - 20
 
 
+def test_large_buckets_meet_in_few_cells_and_miss_no_pair(spark):
+    members = spark.range(200).selectExpr("1L as bucket", "id as node", "if(id < 185, 0L, id) as component")
+    cells = {}
+    for r in N._crossed(members, 10).collect():
+        cells.setdefault(r.cell, set()).add(r.node)
+    met = {(a, b) for c in cells.values() for a in c for b in c if a < b}
+    assert met >= {(a, b) for b in range(185, 200) for a in range(b)}
+    # two parts of the others at most meet a part of the largest class
+    assert sum(map(len, cells.values())) <= 2 * 185 + 15 * 25 and max(map(len, cells.values())) < 60
+
+
 def test_an_empty_table(spark):
     assert N.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
