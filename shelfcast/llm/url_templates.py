@@ -36,6 +36,13 @@ def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Col
     return name, verdict
 
 
+def _spread_join(paths: DataFrame, facts: DataFrame, keys: list[str], how: str = "inner", parts: int = 16) -> DataFrame:
+    """Joins ``paths`` with the few rows of ``facts``, the paths of each key spread over ``parts`` tasks, since one host may hold a third of them."""
+    copies = facts.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    spread = paths.withColumn("_part", F.pmod(F.hash("path"), F.lit(parts)))
+    return spread.join(copies, [*keys, "_part"], how).drop("_part")
+
+
 def path_templates(paths: DataFrame, least: int = 10, z: float = 2.0) -> DataFrame:
     """Templates of ``paths`` (``host``, ``path``, ``pages``, ``labelled``, ``bad``): adds ``template``.
 
@@ -57,7 +64,8 @@ def path_templates(paths: DataFrame, least: int = 10, z: float = 2.0) -> DataFra
         apart = F.when((F.col("labelled") > 0) & (rest > 0), gap > z * error).otherwise(False)
         judged = child.where(F.col("labelled") >= least).join(parent, ["host", "template"])
         names = judged.select("host", "template", "segment", F.when(apart, F.col("segment")).otherwise("+").alias("name"))
-        named = rows.join(parent.select("host", "template", F.lit(True).alias("split")), ["host", "template"], "left").join(names, ["host", "template", "segment"], "left")
+        named = _spread_join(rows, parent.select("host", "template", F.lit(True).alias("split")), ["host", "template"], "left")
+        named = _spread_join(named, names, ["host", "template", "segment"], "left")
         split = F.col("split").isNotNull() & F.col("segment").isNotNull()
         left = F.size(segments) - i
         step = F.when(split, F.concat(F.lit("/"), F.coalesce("name", F.lit("*")))).when(left > 1, "/**").when(left == 1, "/*").otherwise("")
@@ -92,7 +100,7 @@ def filter_urls(pages: DataFrame, labels: DataFrame, rules: dict[str, str], page
     templates = sums(found, "host", "template")
     hosts = sums(templates, "host").select("host", smoothed(F.lit(overall)).alias("host_rate"))
     judged = templates.join(hosts, "host").select("host", "template", smoothed(F.col("host_rate")).alias("purity"))
-    named = found.select("host", "path", "template").join(judged, ["host", "template"])
+    named = _spread_join(found.select("host", "path", "template"), judged, ["host", "template"])
     rule, verdict = longest_rule(F.col("host"), F.col("path"), rules)
     own = F.when(F.col("purity") >= reject, "block").otherwise("allow")
     return rows.join(named, ["host", "path"], "left").select("page_id", "host", "path", rule.alias("rule"), F.coalesce(verdict, own).alias("verdict"), "template", "purity")
