@@ -99,7 +99,8 @@ class StoreDayStream:
         self.max_files = max_files_per_trigger
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        partial = partial_sums(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
+        # each day is written by one task or few, else every task would add a file to every day
+        partial = partial_sums(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")).hint("rebalance", "date").persist()
         try:
             dates = [r["date"] for r in partial.select("date").distinct().collect()]
             if not dates:
@@ -109,7 +110,7 @@ class StoreDayStream:
             log = self.spark.read.schema(PARTIALS_SCHEMA).parquet(self.partials_dir)
             touched = log.where(F.col("date").isin(dates))
             days = store_days_from_partials(touched, self.promotions)
-            (days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (days.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("date").parquet(self.table_dir))
         finally:
             partial.unpersist()
