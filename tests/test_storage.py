@@ -139,3 +139,12 @@ def test_nanosecond_dates_read_as_dates(spark, root_small, tmp_path):
     pq.write_table(pa.table({"date": pa.array(dates, pa.timestamp("ns")), "store_id": ["a", "b", "c"]}), tmp_path / "x.parquet", version="2.6")
     rows = read_table(spark, "", "store_sales", path=str(tmp_path), nanosecond_dates=True).orderBy("store_id").collect()
     assert [r["date"] for r in rows] == [datetime.date(2023, 3, 1), datetime.date(1969, 12, 31), None]
+
+
+def test_late_store_days_are_summed_once(spark, root_small, monkeypatch):
+    written = []
+    replace = writers.replace_table
+    monkeypatch.setattr(writers, "replace_table", lambda df, path: written.append(df.inputFiles()) or replace(df, path))
+    sj.late_row_upsert(spark, root_small)
+    before, merged = written
+    assert any("store_sales" in file for file in before) and not any("store_sales" in file for file in merged)
