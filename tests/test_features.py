@@ -67,3 +67,10 @@ def test_ewm_job_matches_pandas(spark, root_small):
     merged = got.merge(units, on=["store_id", "product_id", "date"])
     assert len(merged) == len(got) == len(units)
     assert (merged["units_ewm_7"] - merged["e7"]).abs().max() < 1e-9
+
+
+def test_filling_both_ways_sorts_once(spark):
+    rows = spark.createDataFrame([("a", 1, None), ("a", 2, 5), ("a", 3, None), ("a", 4, 7), ("b", 1, None), ("b", 2, None)], "k string, t int, v int")
+    filled = series.fill_forward_backward(rows, ["v"], ["k"], ["t"])
+    assert {(r.k, r.t): r.v for r in filled.collect()} == {("a", 1): 5, ("a", 2): 5, ("a", 3): 5, ("a", 4): 7, ("b", 1): None, ("b", 2): None}
+    assert filled._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
