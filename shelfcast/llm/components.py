@@ -9,9 +9,14 @@ from shelfcast.session import reliable_checkpoint
 
 
 def _nearest(pairs: DataFrame) -> DataFrame:
-    """Links every neighbour of a node, and the node, to the smallest id among them."""
-    least = pairs.groupBy("u").agg(F.min("v").alias("m"))
-    return pairs.join(least, "u")
+    """Distinct pairs, each with the smallest neighbour ``m`` of its ``u``; one shuffle by ``u`` serves every step."""
+    pairs = pairs.repartition("u").distinct()
+    return pairs.join(pairs.groupBy("u").agg(F.min("v").alias("m")), "u")
+
+
+def _pairs(rows: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+    """Several pairs of columns of each row as rows ``u``, ``v``, in one pass over ``rows``."""
+    return rows.select(F.inline(F.array(*(F.struct(F.col(a).alias("u"), F.col(b).alias("v")) for a, b in pairs))))
 
 
 def components(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -25,10 +30,8 @@ def components(links: DataFrame, a: str, b: str) -> DataFrame:
     edges = links.select(F.greatest(a, b).cast("long").alias("u"), F.least(a, b).cast("long").alias("v")).where("u > v").distinct()
     edges, seen = reliable_checkpoint(edges), None
     while True:
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _nearest(both).where("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct()
-        joined = _nearest(large)
-        small = joined.select("u", F.col("m").alias("v")).unionByName(joined.select(F.col("v").alias("u"), F.col("m").alias("v")))
+        large = _nearest(_pairs(edges, ("u", "v"), ("v", "u"))).where("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v"))
+        small = _pairs(_nearest(large), ("u", "m"), ("v", "m"))
         edges = reliable_checkpoint(small.where("u > v").distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
         if now == seen:

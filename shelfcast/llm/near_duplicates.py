@@ -145,6 +145,11 @@ def _links(cells: DataFrame, texts: DataFrame, shingle: int, similarity: float)
     return cells.join(texts, "node").select("cell", "node", "text").groupBy("cell").applyInArrow(compare, "a long, b long")
 
 
+def _stars(classes: DataFrame) -> DataFrame:
+    """Links of each member of a class to its smallest id."""
+    return classes.select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", similarity: float = 0.8,
                     shingle: int = 5, bands: int = 24, rows: int = 5, tile: int = 1000) -> DataFrame:
     """Classes of near-duplicate documents: ``doc_id``, ``component_id``, ``kept``.
@@ -171,12 +176,13 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     # a sixth of the bands joins most copies; of the other buckets, only those with members of several classes are left to compare
     first = F.col("bucket") % bands < max(1, bands // 6)
     links = reliable_checkpoint(_links(_tiled(banded.where(first), tile), texts, shingle, similarity))
-    rest = _undecided(banded.where(~first), components(links, "a", "b"))
-    links = reliable_checkpoint(_links(_tiled(rest, tile), texts, shingle, similarity).unionByName(links))
     classes = components(links, "a", "b")
+    rest = _undecided(banded.where(~first), classes)
+    # classes found so far stand for their links, so that joining them takes fewer rounds
+    classes = components(_links(_tiled(rest, tile), texts, shingle, similarity).unionByName(_stars(classes)), "a", "b")
     crowded = reliable_checkpoint(_undecided(banded.where(F.col("n") > tile), classes))
     if not crowded.isEmpty():
-        classes = components(_links(_crossed(crowded, tile), texts, shingle, similarity).unionByName(links), "a", "b")
+        classes = components(_links(_crossed(crowded, tile), texts, shingle, similarity).unionByName(_stars(classes)), "a", "b")
     labelled = named.select("doc_id", "node").join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = labelled.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     out = labelled.join(least, "component", "left").select("doc_id", F.coalesce("component_id", "doc_id").alias("component_id"))
