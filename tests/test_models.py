@@ -92,6 +92,14 @@ def test_forest_finds_planted_signal(spark):
     assert ranked[0]["feature"] == "signal" and ranked[0]["rank"] == 1
 
 
+def test_forest_ranks_alike_in_shards(spark):
+    df = spark.range(4000).selectExpr("rand(1) as a", "rand(2) as b", "rand(3) as c").selectExpr("*", "3 * a + b as y")
+    one, several = ({r.feature: r.importance for r in forest.rank_features(df, "y", ["a", "b", "c"], num_trees=10, max_depth=5, shard_rows=n).collect()} for n in (4000, 1000))
+    assert list(one)[:2] == list(several)[:2] == ["a", "b"]
+    # of the variance of 3a + b, a has nine tenths
+    assert abs(one["a"] - 0.9) < 0.03 and abs(several["a"] - 0.9) < 0.03 and abs(sum(several.values()) - 1) < 0.002
+
+
 def test_preprocessor_round_trip(spark, prepared_small, tmp_path):
     frame, pre, matrices = prepared_small
     pre.save(str(tmp_path / "pre"))
