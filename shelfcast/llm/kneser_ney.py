@@ -74,8 +74,9 @@ def summed(rows: np.ndarray, size: int, bits: int) -> tuple[np.ndarray, np.ndarr
     order, groups = W.grouped(keys)
     if not len(groups):
         return keys, rows
-    sums = np.add.reduceat(rows[size:, order], groups, axis=1, dtype=np.uint32)
-    return keys[order[groups]], np.concatenate((rows[:size, order[groups]], sums))
+    first = order[groups]
+    sums = np.add.reduceat(rows[size:].take(order, axis=1), groups, axis=1, dtype=np.uint32)
+    return keys[first], np.concatenate((rows[:size].take(first, axis=1), sums))
 
 
 class _Tally:
@@ -288,7 +289,7 @@ class _Dealer:
         bucket = buckets_of(rows[:self.size], self.buckets)
         # the second word only brings equal contexts together, so its low bits do
         order = np.argsort(bucket.astype(np.uint64) << np.uint64(40) | rows[0].astype(np.uint64) << np.uint64(8) | rows[min(1, self.size - 1)] & np.uint64(0xFF))
-        rows, bucket = rows[:, order], bucket[order]
+        rows, bucket = rows.take(order, axis=1), bucket[order]
         groups = np.flatnonzero(np.diff(bucket, prepend=-1))
         ends = np.append(groups[1:], len(bucket))
         for i in range(0, len(groups), 256):
@@ -395,7 +396,8 @@ class NgramTable:
         out, about = np.zeros((grams.shape[1], 1 + CONTEXT if self.size == 1 else 1), np.int64), np.zeros((grams.shape[1], CONTEXT), np.int64)
         keys, bucket = keys_of(grams, self.bits), buckets_of(grams, len(self.places))
         order = np.argsort(keys)
-        order = order[np.argsort(bucket[order], kind="stable")]
+        # numbers of 16 bits and less are put in order without comparing them
+        order = order[np.argsort(bucket.astype(np.min_scalar_type(len(self.places)))[order], kind="stable")]
         keys, bucket = keys[order], bucket[order]
         groups = np.flatnonzero(np.diff(bucket, prepend=-1))
         for a, b in zip(groups, np.append(groups[1:], len(keys))):
@@ -410,10 +412,13 @@ class NgramTable:
             found = values[rows].astype(np.int64)
             if len(large := np.flatnonzero((found == WIDE).any(axis=1))):
                 found[large] = wide[np.searchsorted(wide[:, 0], rows[large]), 1:]
-            out[order[a:b][same]] = found
+            out[a:b][same] = found
             if self.size > 2:
-                about[order[a:b]] = self._contexts(keys[a:b] >> np.uint64(self.bits), held, values[first:end, 0], contexts, first)
-        return out, about
+                about[a:b] = self._contexts(keys[a:b] >> np.uint64(self.bits), held, values[first:end, 0], contexts, first)
+        # filled in the order of keys, which touches memory in a row; now back to the order asked for
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        return out.take(place, axis=0), about.take(place, axis=0) if self.size > 2 else about
 
     def _contexts(self, wanted: np.ndarray, held: np.ndarray, counts: np.ndarray, contexts: np.ndarray, first: int) -> np.ndarray:
         """Statistics of contexts, given in order, from the counts of what follows them or, for large ones, as stored."""
@@ -486,13 +491,26 @@ def fit_language_model(documents: DataFrame, text: str = "text", order: int = 3)
     return LanguageModel(order, tuple(tables), discounts, root, counts)
 
 
+def last_two(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words among the last two of all n-grams, and the places in them of each n-gram's last but one and last word.
+
+    Most n-grams follow on the one before, whose last word is their last but one, so only other words are looked for again.
+    """
+    others = np.flatnonzero(np.concatenate(([True], grams[-2, 1:] != grams[-1, :-1])))[:grams.shape[1]]
+    apart, which = np.unique(grams[-2, others], return_inverse=True)
+    words, place = np.unique(np.concatenate((grams[-1], apart)), return_inverse=True)
+    last = place[:grams.shape[1]]
+    before = np.roll(last, 1)
+    before[others] = place[grams.shape[1]:][which]
+    return words, before, last
+
+
 def log_probabilities(grams: np.ndarray, model: LanguageModel, files: list) -> np.ndarray:
     """log10 probability of the last word of each n-gram among all known words and the unknown one."""
     probability = np.full(grams.shape[1], 1 / (model.types + 1))
     # each word is looked up once, as a word and as the context of the next one
-    words, place = np.unique(grams[-2:], return_inverse=True)
+    words, before, last = last_two(grams)
     single = model.tables[0].find(files[0], words[None])[0]
-    before, last = place.reshape(2, -1)
     for size in range(1, model.order + 1):
         if size == 1:
             found, context = single[last, :1], np.broadcast_to(model.root, (grams.shape[1], CONTEXT))

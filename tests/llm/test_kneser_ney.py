@@ -2,6 +2,7 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from shelfcast.llm import kneser_ney as K
@@ -116,3 +117,15 @@ def test_large_contexts_are_stored_and_small_ones_added_up(spark):
     table = model.tables[2]
     counts, contexts = table.find(table.open(), K.ngrams(numbers, starts, 3, end)[:, 2::4])
     assert counts[:, 0].tolist() == [1, 300, 1, 0] and contexts.tolist() == [[100, 100, 0, 0], [300, 0, 0, 1], [2, 2, 0, 0], [0, 0, 0, 0]]
+
+
+def test_words_that_follow_one_another_are_looked_up_once(monkeypatch):
+    grams, looked_for = np.array([[9, 9, 4, 7, 9, 2], [9, 4, 7, 9, 2, 8], [4, 7, 9, 2, 8, 4]], np.uint32), []
+    unique = np.unique
+    monkeypatch.setattr(K.np, "unique", lambda values, **how: looked_for.append(values.size) or unique(values, **how))
+    words, before, last = K.last_two(grams)
+    assert words.tolist() == [2, 4, 7, 8, 9] and (words[before] == grams[-2]).all() and (words[last] == grams[-1]).all()
+    assert looked_for == [1, 7]
+    jumps = np.array([[5, 1, 5], [2, 2, 3]], np.uint32)
+    words, before, last = K.last_two(jumps)
+    assert words.tolist() == [1, 2, 3, 5] and (words[before] == jumps[0]).all() and (words[last] == jumps[1]).all()
